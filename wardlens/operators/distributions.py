@@ -90,14 +90,13 @@ def density_curve(
         )
         .where((F.col("_n") >= 2) & (F.col("_s") > 0))
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-        .withColumn("_step", (F.col("_mx") - F.col("_mn")) / (points - 1))
     )
     distinct_values = long.groupBy(*g, "x").agg(F.count(F.lit(1)).alias("_c"))
-    grid_x = F.col("_mn") + F.col("i") * F.col("_step")
+    grid_x = F.col("_mn") + F.col("i") * (F.col("_mx") - F.col("_mn")) / (points - 1)
     z = (grid_x - F.col("x")) / F.col("_h")
     terms = (
         distinct_values.join(params, g)
-        .select(*g, "x", "_c", "_mn", "_step", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+        .select(*g, "x", "_c", "_mn", "_mx", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
         .select(*g, "i", (F.col("_c") * F.exp(-0.5 * z * z)).alias("_k"))
     )
     sums = terms.groupBy(*g, "i").agg(F.sum("_k").alias("_sum"))
@@ -105,7 +104,7 @@ def density_curve(
     out = sums.join(params, g).select(
         *g,
         F.col("i").cast("int").alias("i"),
-        (F.col("_mn") + F.col("i") * F.col("_step")).alias("x"),
+        grid_x.alias("x"),
         (F.col("_sum") / norm).alias("density"),
     )
     width = (F.col("_mx") - F.col("_mn")) / bins
