@@ -394,3 +394,48 @@ def outcome_cohort_report(spark, base_dir):
         spark, base_dir, "outcome_cohorts", "visits", reports.outcome_cohort_sections,
         selections=("outcomes", OUTCOME_FACETS),
     )
+
+
+# Intake of delivered CSV files ---------------------------------------------
+
+def _intake_lines(spark, base_dir):
+    from wardlens.sources.tables import read_table
+
+    return read_table(spark, base_dir, "intake_lines")
+
+
+def csv_intake(spark, base_dir):
+    """Typed admission records parsed from the delivered CSV files.
+
+    Loads every file not yet stored under the workspace intake folder, then
+    returns the stored accepted records.
+    """
+    from wardlens.sources.intake import ingest
+
+    target = work_path(spark, "intake", input_fingerprint(spark, [table_path(base_dir, "intake_lines")]))
+    return ingest(_intake_lines(spark, base_dir), target)["admissions"]
+
+
+def intake_file_audit(spark, base_dir):
+    """Per delivered file: lines, blank lines, accepted and rejected records."""
+    from wardlens.sources import intake
+
+    lines = _intake_lines(spark, base_dir)
+    parsed = intake.parse_lines(lines)
+    return intake.file_audit(lines, parsed, intake.validate(parsed))
+
+
+def headers_underscore(spark, base_dir):
+    from wardlens.functions import underscore_header
+    from wardlens.sources.intake import header_fields
+
+    h = header_fields(_intake_lines(spark, base_dir))
+    return h.withColumn("column_name", underscore_header("header"))
+
+
+def headers_title(spark, base_dir):
+    from wardlens.functions import title_header, underscore_header
+    from wardlens.sources.intake import header_fields
+
+    h = header_fields(_intake_lines(spark, base_dir))
+    return h.withColumn("column_name", title_header(underscore_header("header")))

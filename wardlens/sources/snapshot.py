@@ -21,7 +21,7 @@ def input_fingerprint(spark: SparkSession, paths) -> str:
     listing = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
     row = listing.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("path", "length", "modificationTime")).cast("string").alias("h"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).cast("string").alias("h"),
     ).first()
     return f"{row['n']}-{row['h']}".replace("-", "m")
 
