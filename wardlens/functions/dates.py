@@ -35,3 +35,8 @@ def length_of_stay(start, end) -> Column:
 def admission_midnight(c) -> Column:
     """Widen a date to midnight of that day, without a time zone."""
     return _col(c).cast("timestamp_ntz")
+
+
+def utc_date(c) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))

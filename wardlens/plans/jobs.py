@@ -439,3 +439,78 @@ def headers_title(spark, base_dir):
 
     h = header_fields(_intake_lines(spark, base_dir))
     return h.withColumn("column_name", title_header(underscore_header("header")))
+
+
+# Streaming admission feed ----------------------------------------------------
+
+def _feed_root(spark, base_dir):
+    return work_path(spark, "feed", input_fingerprint(spark, [table_path(base_dir, "admission_feed")]))
+
+
+def _feed_stream(spark, base_dir):
+    from wardlens.streaming.feed import read_feed_stream
+
+    return read_feed_stream(spark, table_path(base_dir, "admission_feed"))
+
+
+def feed_ingest_dedup(spark, base_dir):
+    """Each delivered admission message stored once despite redelivery."""
+    from wardlens.streaming import feed
+
+    root = _feed_root(spark, base_dir)
+    feed.ingest_messages(_feed_stream(spark, base_dir), root)
+    return feed.stored_messages(spark, root)
+
+
+def feed_visit_upsert(spark, base_dir):
+    """The latest message of every visit, kept by a streaming upsert."""
+    from wardlens.streaming import feed
+
+    root = _feed_root(spark, base_dir)
+    feed.upsert_visits(_feed_stream(spark, base_dir), root)
+    return feed.visit_state(spark, root)
+
+
+def feed_condition_metrics(spark, base_dir):
+    """Per condition: visits, discharges, deaths and readmissions of current visit states."""
+    from wardlens.streaming import feed
+
+    root = _feed_root(spark, base_dir)
+    feed.upsert_visits(_feed_stream(spark, base_dir), root)
+    return feed.condition_counts(spark, root)
+
+
+def feed_daily_arrivals(spark, base_dir):
+    """Distinct messages per arrival day, source system and event type."""
+    from wardlens.schema import FEED_SCHEMA
+    from wardlens.streaming import feed
+
+    root = _feed_root(spark, base_dir)
+    feed.ingest_messages(_feed_stream(spark, base_dir), root)
+    feed.count_daily_arrivals(spark.readStream.schema(FEED_SCHEMA).parquet(f"{root}/messages"), root)
+    return spark.read.parquet(f"{root}/daily_arrivals")
+
+
+def feed_late_messages(spark, base_dir):
+    """Messages that arrived more than 30 days after their event."""
+    from wardlens.schema import FEED_SCHEMA
+    from wardlens.streaming import feed
+
+    root = _feed_root(spark, base_dir)
+    feed.ingest_messages(_feed_stream(spark, base_dir), root)
+    feed.split_late(spark.readStream.schema(FEED_SCHEMA).parquet(f"{root}/messages"), root)
+    return spark.read.parquet(f"{root}/late").drop("batch_id")
+
+
+def feed_admissions_by_hospital_day(spark, base_dir):
+    """Visits per hospital and admission date from the current visit states."""
+    from wardlens.streaming import feed
+
+    return feed.admissions_by_hospital_day(feed_visit_upsert(spark, base_dir))
+
+
+def feed_census(spark, base_dir):
+    """Daily in-house patients per hospital from the current visit states."""
+    from wardlens.streaming import feed
+
+    return feed.daily_census(feed_visit_upsert(spark, base_dir))

@@ -361,6 +361,34 @@ STAY_REGRESSION_BY_CONDITION_SQL = _over(
     "FROM c WHERE medical_condition IS NOT NULL AND age IS NOT NULL AND length_of_stay IS NOT NULL GROUP BY 1",
 )
 
+FEED_INGEST_DEDUP_SQL = "SELECT DISTINCT * FROM admission_feed"
+FEED_VISIT_UPSERT_SQL = (
+    "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY source_system, visit_ref "
+    "ORDER BY arrival_ts DESC, message_id DESC) AS _rn FROM admission_feed) WHERE _rn = 1"
+)
+FEED_CONDITION_METRICS_SQL = (
+    f"WITH v AS ({FEED_VISIT_UPSERT_SQL}) SELECT medical_condition, count(*) AS visits, "
+    "count(*) FILTER (WHERE event_type IN ('discharged', 'corrected')) AS discharged, "
+    "count(*) FILTER (WHERE survived = 'No') AS deaths, count(*) FILTER (WHERE readmission = 'Yes') AS readmissions "
+    "FROM v GROUP BY 1"
+)
+FEED_DAILY_ARRIVALS_SQL = (
+    "SELECT CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) AS arrival_date, source_system, event_type, "
+    f"count(*) AS messages FROM ({FEED_INGEST_DEDUP_SQL}) GROUP BY 1, 2, 3"
+)
+_EVENT_DATE = (
+    f"CASE WHEN event_type = 'admitted' THEN {_date('date_of_admission')} ELSE {_date('discharge_date')} END"
+)
+FEED_LATE_MESSAGES_SQL = (
+    f"SELECT * FROM (SELECT message_id, source_system, visit_ref, event_type, {_EVENT_DATE} AS event_date, "
+    "arrival_ts, CAST(datediff('day', " + _EVENT_DATE + ", CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) "
+    f"AS days_late FROM ({FEED_INGEST_DEDUP_SQL})) WHERE days_late > 30"
+)
+FEED_ADMISSIONS_BY_HOSPITAL_DAY_SQL = (
+    f"SELECT hospital, {_date('date_of_admission')} AS admitted_on, count(*) AS visits "
+    f"FROM ({FEED_VISIT_UPSERT_SQL}) WHERE {_date('date_of_admission')} IS NOT NULL GROUP BY 1, 2"
+)
+
 # Reference SQL per job name.
 REFERENCE_SQL = {
     "clean_standard": CLEAN_STANDARD_SQL,
@@ -421,4 +449,10 @@ REFERENCE_SQL = {
     "duplicate_audit": DUPLICATE_AUDIT_SQL,
     "date_quality_audit": DATE_QUALITY_AUDIT_SQL,
     "stay_regression_by_condition": STAY_REGRESSION_BY_CONDITION_SQL,
+    "feed_ingest_dedup": FEED_INGEST_DEDUP_SQL,
+    "feed_visit_upsert": FEED_VISIT_UPSERT_SQL,
+    "feed_condition_metrics": FEED_CONDITION_METRICS_SQL,
+    "feed_daily_arrivals": FEED_DAILY_ARRIVALS_SQL,
+    "feed_late_messages": FEED_LATE_MESSAGES_SQL,
+    "feed_admissions_by_hospital_day": FEED_ADMISSIONS_BY_HOSPITAL_DAY_SQL,
 }

@@ -42,3 +42,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_complete(spark: SparkSession, path: str) -> bool:
     """True when a Parquet write to path finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
