@@ -514,3 +514,33 @@ def feed_census(spark, base_dir):
     from wardlens.streaming import feed
 
     return feed.daily_census(feed_visit_upsert(spark, base_dir))
+
+
+# Patients and models ---------------------------------------------------------
+
+def patient_episodes(spark, base_dir):
+    """Care episodes of each patient: stays chained while gaps stay within 30 days."""
+    from wardlens.operators.episodes import patient_episodes as episodes
+
+    return episodes(clean_visits(spark, base_dir))
+
+
+def patient_identity_resolution(spark, base_dir):
+    """Spellings of each patient linked to one person id."""
+    from wardlens.operators.identity import resolve_patients
+
+    return resolve_patients(raw(spark, base_dir))
+
+
+def readmission_logistic_model(spark, base_dir):
+    """Ridge logistic model of readmission on age, condition, admission type, gender and insurer."""
+    from wardlens.operators.models import readmission_logistic
+
+    return readmission_logistic(clean_visits(spark, base_dir))
+
+
+def stay_regression_by_condition(spark, base_dir):
+    """Least-squares line of stay on age per known condition."""
+    from wardlens.operators.models import stay_regression
+
+    return stay_regression(clean_standard(spark, base_dir), [COND])
