@@ -11,7 +11,7 @@ CATEGORICAL = ["medical_condition", "admission_type", "gender", "insurance_provi
 def stay_regression(df: DataFrame, keys: Sequence[str], x: str = "age", y: str = "length_of_stay") -> DataFrame:
     """(keys, n, slope, intercept, r2): least-squares line y = intercept + slope * x per group.
 
-    Built from mergeable moments (Spark's regr_* aggregates), so each group
+    Built from mergeable moments (covariance and variances), so each group
     is one partial-plus-final aggregation. slope and intercept are null when
     x has no spread; r2 is null then or when y has no spread.
     """
@@ -20,13 +20,13 @@ def stay_regression(df: DataFrame, keys: Sequence[str], x: str = "age", y: str =
     for k in keys:
         src = src.where(F.col(k).isNotNull())
     xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
-    flat_x = F.var_pop(xv) == 0
-    flat_y = F.var_pop(yv) == 0
+    cov, vx, vy = F.covar_pop(xv, yv), F.var_pop(xv), F.var_pop(yv)
+    slope = F.try_divide(cov, F.when(vx != 0, vx))
     return src.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.when(flat_x, None).otherwise(F.regr_slope(yv, xv)).alias("slope"),
-        F.when(flat_x, None).otherwise(F.regr_intercept(yv, xv)).alias("intercept"),
-        F.when(flat_x | flat_y, None).otherwise(F.pow(F.corr(xv, yv), 2)).alias("r2"),
+        slope.alias("slope"),
+        (F.avg(yv) - slope * F.avg(xv)).alias("intercept"),
+        F.try_divide(cov * cov, F.when((vx != 0) & (vy != 0), vx * vy)).alias("r2"),
     )
 
 
