@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from wardlens.operators.quantiles import QUARTILES, ranked_values, valid, value_counts
 from wardlens.schema import HISTOGRAM_MEASURES
 
+# Grid points further than this many bandwidths from a value get a kernel
+# weight of exactly zero in double precision.
+REACH = 41.0
+
 
 def measures_long(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """(keys, column_name, x) for every non-null, non-NaN value of each column."""
@@ -92,24 +96,36 @@ def density_curve(
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     )
     distinct_values = long.groupBy(*g, "x").agg(F.count(F.lit(1)).alias("_c"))
+    step = (F.col("_mx") - F.col("_mn")) / (points - 1)
     grid_x = F.col("_mn") + F.col("i") * (F.col("_mx") - F.col("_mn")) / (points - 1)
     z = (grid_x - F.col("x")) / F.col("_h")
+    # exp(-z*z/2) is exactly 0.0 in double precision beyond |z| > 38.6, so each
+    # value only visits the grid points within REACH bandwidths: the sums
+    # are unchanged and the work per value stays small for wide ranges.
+    reach = F.lit(REACH) * F.col("_h")
+    first = F.greatest(F.lit(0), F.ceil((F.col("x") - reach - F.col("_mn")) / step).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((F.col("x") + reach - F.col("_mn")) / step).cast("int"))
+    near = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     terms = (
         distinct_values.join(params, g)
-        .select(*g, "x", "_c", "_mn", "_mx", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+        .select(*g, "x", "_c", "_mn", "_mx", "_h", F.explode(near).alias("i"))
         .select(*g, "i", (F.col("_c") * F.exp(-0.5 * z * z)).alias("_k"))
     )
     sums = terms.groupBy(*g, "i").agg(F.sum("_k").alias("_sum"))
+    grid = params.select(*g, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    out = sums.join(params, g).select(
-        *g,
-        F.col("i").cast("int").alias("i"),
-        grid_x.alias("x"),
-        (F.col("_sum") / norm).alias("density"),
-    )
     width = (F.col("_mx") - F.col("_mn")) / bins
-    return out.join(params.select(*g, "_n", "_mn", "_mx"), g).select(
-        *g, "i", "x", "density", (F.col("density") * F.col("_n") * width).alias("scaled")
+    density = F.coalesce(F.col("_sum"), F.lit(0.0)) / norm
+    return (
+        grid.join(sums, [*g, "i"], "left")
+        .join(params, g)
+        .select(
+            *g,
+            F.col("i").cast("int").alias("i"),
+            grid_x.alias("x"),
+            density.alias("density"),
+            (density * F.col("_n") * width).alias("scaled"),
+        )
     )
 
 
