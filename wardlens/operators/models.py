@@ -70,7 +70,7 @@ def readmission_logistic(
     try:
         model = LogisticRegression(
             regParam=2 * l2, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-            maxIter=max_iter, tol=1e-10,
+            maxIter=max_iter, tol=1e-8,
         ).fit(assembled)
     finally:
         assembled.unpersist()
