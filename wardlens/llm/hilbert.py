@@ -8,10 +8,10 @@ readers can skip files by their column statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.corpus import stored
+from wardlens.llm.corpus import numbered, stored
 
 #: Bits of each dimension's cell number: 2**5 cells.
 CELL_BITS = 5
@@ -80,21 +80,12 @@ def assign_shards(rows: DataFrame, id_col: str, dimensions: dict[str, Column], s
     axes = [f"_axis{k}" for k in range(len(dimensions))]
     based = stored(rows.select("*", *(c.cast("double").alias(a) for a, c in zip(axes, dimensions.values(), strict=True))))
     placed = based.withColumn("curve", hilbert_index(quantised(based, axes))).drop(*axes)
-    ranged = placed.repartitionByRange("curve", F.xxhash64(id_col), id_col).sortWithinPartitions("curve", F.xxhash64(id_col), id_col)
-    numbered = stored(ranged.withColumn("_at", F.monotonically_increasing_id()))
-    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
-    sizes = numbered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    total = numbered.count()
-    rank = F.col("_before") + place
+    ranked = numbered(placed, F.col("curve"), F.xxhash64(id_col), F.col(id_col))
+    total = placed.count()
     return (
-        numbered.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn("_rank", rank)
-        .withColumn("shard", F.expr(f"cast(_rank * {shards} div {max(total, 1)} as int)"))
+        ranked.withColumn("shard", F.expr(f"cast(_rank * {shards} div {max(total, 1)} as int)"))
         .withColumn("slot", F.expr(f"_rank - (cast(shard as bigint) * {total} + {shards - 1}) div {shards}"))
-        .drop("_at", "_part", "_before", "_rank")
+        .drop("_rank")
     )
 
 
