@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.plans.workspace import workspace_root
+from wardlens.plans.workspace import work_path
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The same rows, read from the shared checkpoint folder, with their lineage cut."""
-    spark = df.sparkSession
-    root = workspace_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint()
+    """The same rows, written to the shared work folder as Parquet and read again, which cuts their lineage."""
+    path = work_path(df.sparkSession, "rows", uuid.uuid4().hex)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def id_bucket(doc_id: Column, buckets: int) -> Column:

@@ -10,6 +10,7 @@ documents already known to be in one group are not compared again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -98,13 +99,24 @@ def among(ids: DataFrame, column: Column) -> tuple[DataFrame, Column, Column]:
     return bits, F.shiftright(slot(column), 15), F.call_function("getbit", byte, at.bitwiseAND(7).cast("int")) == 1
 
 
+def least_shared(similar: int) -> Column:
+    """How many shingles of their prefixes the similar documents _a and _b share at least.
+
+    What they share beyond the prefix that ends first is at most the rest of that document.
+    """
+    both = F.ceil(similar * (F.col("n_a") + F.col("n_b")) / (100 + similar) - 1e-6)
+    return F.greatest(F.least("matches_a", "matches_b"), both - F.greatest("rest_a", "rest_b"))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int, similar: int) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar enough."""
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+        of = lru_cache(16)(lambda text: shingles(text, words))
+
         def test(a: str, b: str) -> bool:
-            x, y = shingles(a, words), shingles(b, words)
+            x, y = of(a), of(b)
             shared = len(np.intersect1d(x, y, assume_unique=True))
             return 100 * shared >= similar * (len(x) + len(y) - shared) > 0
 
@@ -151,27 +163,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = stored(known.groupBy(*same).agg(F.min("id").alias("first")))
     unique = known.join(firsts.withColumnRenamed("first", "id"), [*same, "id"], "left_semi")
 
-    rows = unique.select(F.explode("prefix").alias("token"), "id", F.col("n_shingles").cast("int").alias("n"), "matches")
-    lowest = rows.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    rows = unique.select(F.explode("prefix").alias("token"), "id")
+    lowest = rows.groupBy("token").agg(F.min("id").alias("low"), F.count("*").alias("holders")).where("holders > 1")
     shared = stored(rows.join(lowest.select("token", "low"), "token"))
-
-    fits = lambda x, y: (F.col(x) * 100 >= F.col(y) * similar) & (F.col(y) * 100 >= F.col(x) * similar)
-    nearest = shared.where("id <> low").groupBy("id", "low").count().groupBy("id").agg(F.max_by("low", F.struct("count", -F.col("low"))).alias("low"))
-    links = stored(similar_pairs(stored(nearest.select(F.col("id").alias("a"), F.col("low").alias("b"))), docs, id_col, text_col, words, similar))
+    sizes = unique.select("id", F.col("n_shingles").alias("n"), "matches", (F.col("n_shingles") - F.size("prefix")).alias("rest"))
+    of = lambda name: sizes.select(*(F.col(c).alias(c + name) for c in sizes.columns))
+
+    nearest = (
+        shared.where("id <> low").groupBy(F.col("id").alias("id_a"), F.col("low").alias("id_b")).count()
+        .join(of("_a"), "id_a").join(of("_b"), "id_b")
+        .where(F.col("count") * 2 >= least_shared(similar))
+        .groupBy(F.col("id_a").alias("a")).agg(F.max_by("id_b", F.struct("count", -F.col("id_b"))).alias("b"))
+    )
+    links = stored(similar_pairs(stored(nearest), docs, id_col, text_col, words, similar))
 
     group = components(links)
     placed = shared.drop("low").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
     placed = stored(placed.join(mixed, "token"))
-    other = placed.select("token", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "matches", "component")))
+    side = lambda name: placed.select("token", F.col("id").alias("id" + name), F.col("component").alias("component" + name))
     rest = (
-        placed.join(other, "token")
-        .where((F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b")) & fits("n", "n_b"))
-        .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("matches", "matches_b")).alias("least"))
-        .where("shared >= least")
+        side("_a").join(side("_b"), "token").where("id_a < id_b and component_a <> component_b")
+        .groupBy("id_a", "id_b").count()
+        .join(of("_a"), "id_a").join(of("_b"), "id_b")
+        .where(F.col("count") >= least_shared(similar))
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     )
-    more = similar_pairs(stored(rest.select("a", "b")), docs, id_col, text_col, words, similar)
+    more = similar_pairs(stored(rest), docs, id_col, text_col, words, similar)
     group = components(links.union(more))
 
     joined = firsts.join(group.withColumnRenamed("id", "first"), "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
