@@ -27,6 +27,8 @@ MOST_MATCHES = 4
 COMPARE_COST = 20.0
 #: Shingle counts are kept in 2**SLOT_BITS slots, in CHUNKS parts that are added up apart from each other.
 SLOT_BITS, CHUNKS = 18, 64
+#: Bits of the bitmap that stands for a set of shingles when two sets are first compared.
+BITMAP_BITS = 2048
 
 
 def shingle_counts(docs: DataFrame, text_col: str = "text", words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -66,8 +68,34 @@ def prefix(found: np.ndarray, counts: np.ndarray, crowd: float, similar: int = S
     return found[order[: lengths[matches - 1]]], matches
 
 
+def bitmap(found: np.ndarray) -> bytes:
+    """One bit for each slot that some shingle of a set falls in."""
+    seen = np.zeros(BITMAP_BITS, bool)
+    seen[(found % np.uint64(BITMAP_BITS)).astype(np.int64)] = True
+    return np.packbits(seen).tobytes()
+
+
+def may_be_similar(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """The pairs (a, b) that their bitmaps don't rule out; no similar pair is lost.
+
+    A bit that only one set has stands for at least one shingle that the other lacks.
+    """
+
+    @F.pandas_udf("boolean")
+    def close(x: pd.Series, y: pd.Series, n_x: pd.Series, n_y: pd.Series) -> pd.Series:
+        if x.empty:
+            return pd.Series([], dtype=bool)
+        left, right = (np.frombuffer(b"".join(c), np.uint8).reshape(len(c), -1) for c in (x, y))
+        only = lambda a, b: np.bitwise_count(a & ~b).sum(1, dtype=np.int64)
+        shared = np.minimum(n_x.to_numpy() - only(left, right), n_y.to_numpy() - only(right, left))
+        return pd.Series(100 * shared >= similar * (n_x.to_numpy() + n_y.to_numpy() - shared))
+
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("bits").alias(f"bits_{name}"), F.col("n_shingles").alias(f"n_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(close("bits_a", "bits_b", "n_a", "n_b")).select("a", "b").distinct()
+
+
 def signatures(docs: DataFrame, counts: np.ndarray, id_col: str, text_col: str, words: int, similar: int) -> DataFrame:
-    """(id, n_shingles, set_a, set_b, matches, prefix): set_a and set_b are equal for equal sets of shingles."""
+    """(id, n_shingles, set_a, set_b, matches, prefix, bits): set_a and set_b are equal for equal sets of shingles."""
     held = docs.sparkSession.sparkContext.broadcast(counts)
     crowd = float(counts.mean() + 4 * np.sqrt(counts.mean()))
 
@@ -78,13 +106,13 @@ def signatures(docs: DataFrame, counts: np.ndarray, id_col: str, text_col: str,
                 s = shingles(text, words)
                 chosen, matches = prefix(s, held.value, crowd, similar)
                 total = int((s * (s >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64)), int(s.sum(dtype=np.uint64))
-                rows.append((len(s), *(t - (1 << 64) if t >> 63 else t for t in total), matches, chosen.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "matches", "prefix"], index=batch.index).assign(id=batch["id"])[
-                ["id", "n_shingles", "set_a", "set_b", "matches", "prefix"]
+                rows.append((len(s), *(t - (1 << 64) if t >> 63 else t for t in total), matches, chosen.view(np.int64), bitmap(s)))
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "matches", "prefix", "bits"], index=batch.index).assign(id=batch["id"])[
+                ["id", "n_shingles", "set_a", "set_b", "matches", "prefix", "bits"]
             ]
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(sign, "id long, n_shingles long, set_a long, set_b long, matches int, prefix array<long>")
+    return rows.mapInPandas(sign, "id long, n_shingles long, set_a long, set_b long, matches int, prefix array<long>, bits binary")
 
 
 def among(ids: DataFrame, column: Column) -> tuple[DataFrame, Column, Column]:
@@ -175,7 +203,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where(F.col("count") * 2 >= least_shared(similar))
         .groupBy(F.col("id_a").alias("a")).agg(F.max_by("id_b", F.struct("count", -F.col("id_b"))).alias("b"))
     )
-    links = stored(similar_pairs(stored(nearest), docs, id_col, text_col, words, similar))
+    links = stored(similar_pairs(stored(may_be_similar(nearest, unique, similar)), docs, id_col, text_col, words, similar))
 
     group = components(links)
     placed = shared.drop("low").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -189,7 +217,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where(F.col("count") >= least_shared(similar))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     )
-    more = similar_pairs(stored(rest), docs, id_col, text_col, words, similar)
+    more = similar_pairs(stored(may_be_similar(rest, unique, similar)), docs, id_col, text_col, words, similar)
     group = components(links.union(more))
 
     joined = firsts.join(group.withColumnRenamed("id", "first"), "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
