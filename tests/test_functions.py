@@ -33,6 +33,12 @@ def test_names(spark):
     assert each[0] == "Anna  Lee"
 
 
+def test_names_map_letters_one_by_one(spark):
+    want = {"İBRAHİM": "İbrahim", "ΓΙΩΡΓΟΣ": "Γιωργοσ", "გია": "Გია", "ẞA": "ẞa", "ﬁONA": "ﬁona", "ßA ıB": "ßa Ib"}
+    df = spark.createDataFrame([(n,) for n in want], "n string")
+    assert {r[0]: r[1] for r in df.select("n", normalize_name("n")).collect()} == want
+
+
 def test_title_header(spark):
     df = spark.createDataFrame([("Date_of_Admission",), ("blood type",), ("x-ray_id",)], "h string")
     assert [r[0] for r in df.select(title_header("h")).collect()] == ["Date Of Admission", "Blood Type", "X-Ray Id"]

@@ -81,4 +81,4 @@ def test_logistic_matches_newton(spark, data_dir):
         b -= np.linalg.solve(hess, grad)
     want = dict(zip(["intercept"] + feats, b))
     for k, v in want.items():
-        assert abs(got[k] - v) < 1e-4, (k, got[k], v)
+        assert abs(got[k] - v) < 1e-6, (k, got[k], v)

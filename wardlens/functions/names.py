@@ -3,10 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Placeholder for a word-initial sharp s: Spark's initcap title-cases it to
-# "Ss", whereas simple case mapping keeps it as it is.
-_SHARP_S_MARK = "\ue000"
-
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
@@ -14,10 +10,18 @@ def _col(c):
 
 def capitalize_words(c) -> Column:
     """Upper-case the first character of each space-separated word and
-    lower-case the rest; spaces, including runs, are kept."""
-    lowered = F.lower(_col(c))
-    guarded = F.regexp_replace(lowered, "(^|(?<= ))ß", _SHARP_S_MARK)
-    return F.translate(F.initcap(guarded), _SHARP_S_MARK, "ß")
+    lower-case the rest; spaces, including runs, are kept.
+
+    Every character maps to one character, whatever stands around it: a
+    letter whose upper case is longer (sharp s) stays, a capital sigma always
+    becomes the same small one, and a dotted capital I becomes a plain i.
+    """
+    def capitalized(word: Column) -> Column:
+        first = F.substring(word, 1, 1)
+        rest = F.lower(F.translate(F.substring(word, 2, 2**31 - 1), "Σİ", "σi"))
+        return F.concat(F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first), rest)
+
+    return F.array_join(F.transform(F.split(_col(c), " ", -1), capitalized), " ")
 
 
 def normalize_name(c, collapse: bool = True) -> Column:

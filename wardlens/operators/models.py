@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.plans.workspace import stored
+
 CATEGORICAL = ["medical_condition", "admission_type", "gender", "insurance_provider"]
 
 
@@ -40,12 +42,14 @@ def readmission_logistic(
     indicator for every non-null value except the first in code-point
     order. The fit minimises the mean log-loss plus l2 times the sum of
     squared coefficients (intercept excluded), with Spark ML's distributed
-    L-BFGS; only the category lists and the coefficients reach the driver.
+    L-BFGS over the distinct combinations of features, weighted by their
+    counts; only the category lists and the coefficients reach the driver.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
     rows = df.where(F.col("readmission").isin("Yes", "No") & F.col("age").isNotNull())
+    rows = stored(rows.groupBy("readmission", "age", *categorical).agg(F.count("*").cast("double").alias("weight")))
     levels = {}
     if categorical:
         distinct = rows.select(
@@ -61,16 +65,15 @@ def readmission_logistic(
             cols[name] = F.col(c).eqNullSafe(F.lit(v)).cast("double")
     design = rows.select(
         (F.col("readmission") == "Yes").cast("double").alias("label"),
+        "weight",
         *[cols[n].alias(f"f{i}") for i, n in enumerate(names)],
     )
     assembled = VectorAssembler(inputCols=[f"f{i}" for i in range(len(names))], outputCol="features").transform(design)
-    # Every optimiser iteration is a pass over the training rows: keep them
-    # (the cleaning and dedup before them run once).
-    assembled = assembled.select("label", "features").persist()
+    assembled = assembled.select("label", "weight", "features").persist()
     try:
         model = LogisticRegression(
             regParam=2 * l2, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-            maxIter=max_iter, tol=1e-8,
+            maxIter=max_iter, tol=1e-14, weightCol="weight",
         ).fit(assembled)
     finally:
         assembled.unpersist()

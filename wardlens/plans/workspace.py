@@ -7,8 +7,9 @@ used.
 """
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -28,6 +29,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([workspace_root(spark), "wardlens", *parts])
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written to the workspace and read again: their lineage is cut and their size is known."""
+    path = work_path(df.sparkSession, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
