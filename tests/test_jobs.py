@@ -5,7 +5,7 @@ import shutil
 import duckdb
 from pyspark.sql import functions as F
 
-from wardlens.plans import jobs
+from wardlens.plans import jobs, reports
 from wardlens.sources.csv import read_admissions_csv
 from wardlens.schema import RAW_COLUMNS, SOURCE_HEADERS
 
@@ -59,6 +59,13 @@ def test_csv_round_trip(spark, data_dir, tmp_path):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
+def test_csv_columns_in_any_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Hospital,Age,Notes,Name\nNorth,30,n,Ann\nSouth,old,n,Bo\n")
+    got = read_admissions_csv(spark, str(tmp_path / "a.csv"))
+    assert got.columns == RAW_COLUMNS
+    assert [(r.name, r.age, r.hospital, r.doctor) for r in got.collect()] == [("Ann", 30, "North", None), ("Bo", None, "South", None)]
+
+
 def test_snapshot_reused_then_rebuilt(spark, data_dir, tmp_path):
     base = tmp_path / "tables"
     base.mkdir()
@@ -83,6 +90,35 @@ def test_feed_restart_adds_nothing(spark, data_dir):
     assert m.agg(F.sum("visits")).first()[0] == jobs.feed_visit_upsert(spark, base).count()
 
 
+def test_feed_continues_with_new_files(spark, data_dir, tmp_path):
+    base, feed = str(tmp_path), tmp_path / "admission_feed.parquet"
+    feed.mkdir()
+    source = f"{data_dir}/sf0.001/admission_feed.parquet"
+    part = "COPY (SELECT * FROM '{}' WHERE message_id % 2 = {}) TO '{}/{}.parquet'"
+    duckdb.execute(part.format(source, 0, feed, "a"))
+    root = jobs._feed_root(spark, base)
+    first = jobs.feed_ingest_dedup(spark, base).count()
+    duckdb.execute(part.format(source, 1, feed, "b"))
+    assert jobs._feed_root(spark, base) == root
+    both = jobs.feed_ingest_dedup(spark, base).count()
+    assert 0 < first < both == spark.read.parquet(source).select("message_id").distinct().count()
+    duckdb.execute(part.format(source, 1, feed, "a"))
+    assert jobs._feed_root(spark, base) != root
+
+
+def test_report_sections(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    shared = {"histogram", "density_curve", "stay_box_stats", "stay_outliers", "condition_share", "stay_by_gender", "describe_numeric"}
+    df = jobs.clean_standard(spark, base)
+    assert shared <= reports.overview_sections(df).keys()
+    assert shared | {"stay_by_age_gender", "count_by_blood_type"} <= reports.recent_sections(df).keys()
+    kept = df.where("age > 40").withColumn("selection_id", F.lit(1)).select("selection_id", *df.columns)
+    sections = reports.outcome_cohort_sections(kept.union(df.selectExpr("2", "*")))
+    assert shared | {"preview"} <= sections.keys()
+    one = sections["describe_numeric"].where("selection_id = 2").drop("selection_id").orderBy("column_name").collect()
+    assert one == jobs.describe_numeric(spark, base).orderBy("column_name").collect()
+
+
 def test_census_counts_open_visits(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     c = jobs.feed_census(spark, base)

@@ -5,10 +5,9 @@ row is kept when every filtered column's value is in its list (exact text; a
 null element accepts null); a null list does not filter and an empty list
 keeps nothing.
 
-Selections are applied as equi-joins: each selection's lists are exploded
-into the value combinations it accepts, and rows join them on exactly the
-columns that selection filters (null-safe). Selections are grouped by which
-columns they filter, so every row meets only combinations it can match.
+Selections are matched against the distinct combinations of facet values
+that the rows hold. That small table is stored, and the rows then join it
+once, each carrying the list of selections that keep it.
 """
 
 from collections.abc import Sequence
@@ -16,11 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.plans.workspace import stored
 from wardlens.schema import FACETS
 
-# Selection tables above this many rows are joined without a broadcast.
-BROADCAST_SELECTION_ROWS = 100_000
-
 
 def facet_values(df: DataFrame, cols: Sequence[str] = FACETS, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, facet, value): the distinct values of each column, null included."""
@@ -28,44 +25,49 @@ def facet_values(df: DataFrame, cols: Sequence[str] = FACETS, keys: Sequence[str
     return df.select(*keys, F.explode(cells).alias("_f")).select(*keys, "_f.*").distinct()
 
 
-def _accepted_combinations(sel: DataFrame, id_col: str, filtered: Sequence[str]) -> DataFrame:
-    out = sel.select(id_col, *filtered)
-    for c in filtered:
-        out = out.withColumn(f"_v_{c}", F.explode(c)).drop(c)
-    return out.distinct()
+def matching_selections(df: DataFrame, selections: DataFrame, facets: Sequence[str], id_col: str = "selection_id") -> DataFrame:
+    """(facets..., _selections): every combination of facet values in df that some selection keeps, with their ids.
+
+    A selection meets the combinations through the first column that it
+    filters, and its other lists are tested on those. One that filters
+    nothing keeps every combination.
+    """
+    def anchored(values: str, at: int):
+        return F.transform(values, lambda v: F.struct(F.lit(at).alias("at"), v.alias("value")))
+
+    def accepts(values: str, column: str):
+        accepted = F.when(F.col(column).isNull(), F.exists(values, lambda v: v.isNull())).otherwise(F.array_contains(values, F.col(column)))
+        return F.col(values).isNull() | F.coalesce(accepted, F.lit(False))
+
+    facets = list(facets)
+    lists = [f"_in_{c}" for c in facets]
+    sel = selections.select(F.col(id_col).alias("_id"), *[F.col(c).alias(a) for c, a in zip(facets, lists)])
+    anchors = F.coalesce(
+        *[anchored(a, i) for i, a in enumerate(lists)],
+        F.array(F.struct(F.lit(len(facets)).alias("at"), F.lit(None).cast("string").alias("value"))),
+    )
+    sel = sel.withColumn("_anchor", F.explode(F.array_distinct(anchors))).select("*", "_anchor.*").drop("_anchor")
+    cells = [F.struct(F.lit(i).alias("c_at"), F.col(c).alias("c_value")) for i, c in enumerate(facets)]
+    cells.append(F.struct(F.lit(len(facets)).alias("c_at"), F.lit(None).cast("string").alias("c_value")))
+    combos = df.select(*facets).distinct().select(*facets, F.explode(F.array(*cells)).alias("_c")).select(*facets, "_c.*")
+    pairs = combos.join(sel, (F.col("c_at") == F.col("at")) & F.col("c_value").eqNullSafe(F.col("value")))
+    for c, a in zip(facets, lists):
+        pairs = pairs.where(accepts(a, c))
+    return pairs.groupBy(*facets).agg(F.collect_set("_id").alias("_selections"))
 
 
 def select_cohorts(
     df: DataFrame, selections: DataFrame, facets: Sequence[str], id_col: str = "selection_id"
 ) -> DataFrame:
-    """(id_col, df columns...): every row kept by each selection."""
-    facets = list(facets)
-    sel = selections.select(id_col, *facets)
-    flags = [F.col(c).isNotNull().alias(c) for c in facets]
-    patterns = [tuple(r) for r in sel.select(*flags).distinct().collect()]
-    small = sel.count() <= BROADCAST_SELECTION_ROWS
-    parts = []
-    for pattern in sorted(patterns):
-        filtered = [c for c, on in zip(facets, pattern) if on]
-        cond = None
-        for c, on in zip(facets, pattern):
-            e = F.col(c).isNotNull() if on else F.col(c).isNull()
-            cond = e if cond is None else cond & e
-        group = sel.where(cond)
-        combos = _accepted_combinations(group, id_col, filtered)
-        side = F.broadcast(combos) if small else combos
-        if filtered:
-            on_cols = [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in filtered]
-            joined = df.join(side, on_cols)
-        else:
-            joined = df.crossJoin(side)
-        parts.append(joined.select(id_col, *df.columns))
-    if not parts:
-        return df.limit(0).select(F.lit(None).cast(selections.schema[id_col].dataType).alias(id_col), *df.columns)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(id_col, df columns...): every row kept by each selection.
+
+    df is read twice, the first time for its facet columns only: pass a
+    stored table rather than one that is costly to derive.
+    """
+    matches = stored(matching_selections(df, selections, facets, id_col))
+    matches = matches.select(*[F.col(c).alias(f"_m_{c}") for c in facets], "_selections")
+    kept = df.join(matches, [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in facets])
+    return kept.select(F.explode("_selections").alias(id_col), *df.columns)
 
 
 def filter_cohort(df: DataFrame, selection: dict) -> DataFrame:

@@ -57,14 +57,14 @@ def missing_values(df: DataFrame) -> DataFrame:
     return wide.unpivot([], df.columns, "column_name", "n_missing")
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max per column.
+def describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, keys: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max per column, for each group of non-null keys.
 
     Values are each column's non-null, non-NaN entries. A column without
     values still has a row, with count 0 and nulls elsewhere.
     """
     cols = list(cols)
-    stats = df.agg(
+    stats = df.groupBy(*keys).agg(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -73,17 +73,18 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS) -> Da
                 F.stddev_samp(F.when(valid(c), F.col(c).cast("double"))).alias("std"),
                 F.min(F.when(valid(c), F.col(c).cast("double"))).alias("min"),
                 F.max(F.when(valid(c), F.col(c).cast("double"))).alias("max"),
-            ).alias(c)
+            ).alias(f"_{c}")
             for c in cols
         ]
     )
-    per_column = stats.select(F.explode(F.array(*cols)).alias("s")).select("s.*")
+    per_column = stats.select(*keys, F.explode(F.array(*[f"_{c}" for c in cols])).alias("s")).select(*keys, "s.*")
     long = df.select(
+        *keys,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
         ).alias("m")
-    ).select("m.*")
+    ).select(*keys, "m.*")
     probs = {"q25": QUARTILES["q1"], "q50": QUARTILES["median"], "q75": QUARTILES["q3"]}
-    quart = exact_quantiles(long, "v", probs, ["column_name"]).drop("n")
-    out = per_column.join(quart, "column_name", "left")
-    return out.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    quart = exact_quantiles(long, "v", probs, [*keys, "column_name"]).drop("n")
+    out = per_column.join(quart, [*keys, "column_name"], "left")
+    return out.select(*keys, "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")

@@ -27,7 +27,7 @@ from wardlens.plans import reports
 from wardlens.plans.cleaning import RECENT_CUTOFF, admitted_since as _since, clean
 from wardlens.plans.workspace import work_path
 from wardlens.schema import FACETS, HOSPITAL_TREATMENT_FACETS, OUTCOME_FACETS
-from wardlens.sources.snapshot import cached_table, input_fingerprint
+from wardlens.sources.snapshot import cached_table, input_fingerprint, progress_folder
 from wardlens.sources.tables import read_admissions, read_selections, table_path
 
 COND = "medical_condition"
@@ -315,12 +315,12 @@ def preview(spark, base_dir):
 
 def cohort_hospital_treatment(spark, base_dir):
     sel = read_selections(spark, base_dir, "hospital_treatment")
-    return select_cohorts(clean_display(spark, base_dir), sel, HOSPITAL_TREATMENT_FACETS)
+    return select_cohorts(stored_clean(spark, base_dir, "display"), sel, HOSPITAL_TREATMENT_FACETS)
 
 
 def cohort_outcomes(spark, base_dir):
     sel = read_selections(spark, base_dir, "outcomes")
-    return select_cohorts(clean_visits(spark, base_dir), sel, OUTCOME_FACETS)
+    return select_cohorts(stored_clean(spark, base_dir, "visits"), sel, OUTCOME_FACETS)
 
 
 def cohort_stay_box_stats(spark, base_dir):
@@ -355,9 +355,7 @@ def _run_report(spark, base_dir, name, recipe, sections_of, selections=None):
     out_dir = work_path(spark, "reports", name, fp)
     if selections is not None:
         dashboard, facets = selections
-        kept = select_cohorts(src, read_selections(spark, base_dir, dashboard), facets)
-        kept.write.mode("overwrite").parquet(f"{out_dir}/kept_rows")
-        src = spark.read.parquet(f"{out_dir}/kept_rows")
+        src = select_cohorts(src, read_selections(spark, base_dir, dashboard), facets)
     sections = sections_of(src)
     reports.write_sections(sections, out_dir)
     return sections["by_condition"]
@@ -412,10 +410,17 @@ def csv_intake(spark, base_dir):
     """
     from wardlens.sources.intake import ingest
 
-    target = work_path(spark, "intake", input_fingerprint(spark, [table_path(base_dir, "intake_lines")]))
+    target = progress_folder(spark, "intake", table_path(base_dir, "intake_lines"))
     return ingest(_intake_lines(spark, base_dir), target)["admissions"]
 
 
+def csv_scan(spark, base_dir):
+    """Every line of the delivered CSV files as typed columns, found by header name."""
+    from wardlens.sources.intake import scan_lines
+
+    return scan_lines(_intake_lines(spark, base_dir))
+
+
 def intake_file_audit(spark, base_dir):
     """Per delivered file: lines, blank lines, accepted and rejected records."""
     from wardlens.sources import intake
@@ -444,7 +449,7 @@ def headers_title(spark, base_dir):
 # Streaming admission feed ----------------------------------------------------
 
 def _feed_root(spark, base_dir):
-    return work_path(spark, "feed", input_fingerprint(spark, [table_path(base_dir, "admission_feed")]))
+    return progress_folder(spark, "feed", table_path(base_dir, "admission_feed"))
 
 
 def _feed_stream(spark, base_dir):

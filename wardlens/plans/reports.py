@@ -39,6 +39,11 @@ def stay_trend_steps(df: DataFrame, keys=()) -> DataFrame:
     return dist.step_intervals(stay_trend(df, keys), [*keys, CONDITION], "date_of_admission")
 
 
+def stay_by_gender(df: DataFrame, keys=()) -> DataFrame:
+    """Mean stay per known gender."""
+    return grouped.group_mean(df, [*keys, "gender"], "length_of_stay", drop_null_keys=True)
+
+
 def profile_sections(df: DataFrame) -> dict:
     return {
         "summary_stats": profiling.summary_stats(df),
@@ -53,6 +58,7 @@ def distribution_sections(df: DataFrame, keys=()) -> dict:
         "histogram": dist.histogram(df, HISTOGRAM_MEASURES, keys=keys),
         "density_curve": dist.density_curve(df, HISTOGRAM_MEASURES, keys=keys),
         "stay_box_stats": dist.box_stats(df, [*keys, CONDITION], "length_of_stay"),
+        "stay_outliers": dist.box_outliers(df, [*keys, CONDITION], "length_of_stay"),
         "condition_share": dist.share(df, CONDITION, keys=keys),
     }
 
@@ -63,6 +69,7 @@ def overview_sections(df: DataFrame, with_steps: bool = False) -> dict:
     out["stay_by_age_gender"] = grouped.group_mean(df, ["age", "gender"], "length_of_stay", scale=2)
     out["readmission_by_hospital"] = grouped.group_rate(df, "hospital", "readmission", "Yes", "readmission_rate", scale=2)
     out["count_by_blood_type"] = grouped.group_count(df, "blood_type")
+    out["stay_by_gender"] = stay_by_gender(df)
     out["billing_by_insurer"] = grouped.group_mean(df, "insurance_provider", "billing_amount", scale=2)
     out.update(distribution_sections(df))
     out["stay_trend"] = stay_trend(df)
@@ -74,6 +81,9 @@ def overview_sections(df: DataFrame, with_steps: bool = False) -> dict:
 def recent_sections(df: DataFrame) -> dict:
     """Sections of the recent-admissions report."""
     out = {"by_condition": by_condition(df), **profile_sections(df)}
+    out["stay_by_age_gender"] = grouped.group_mean(df, ["age", "gender"], "length_of_stay", scale=2)
+    out["count_by_blood_type"] = grouped.group_count(df, "blood_type")
+    out["stay_by_gender"] = stay_by_gender(df)
     out["stay_by_condition"] = grouped.group_mean(df, CONDITION, "length_of_stay", scale=2)
     out["survival_by_condition"] = grouped.group_rate(df, CONDITION, "survived", "Yes", "survival_rate", scale=2)
     out["readmission_by_hospital"] = grouped.group_rate(df, "hospital", "readmission", "Yes", "readmission_rate", scale=2)
@@ -115,10 +125,10 @@ def outcome_cohort_sections(kept: DataFrame, key: str = "selection_id") -> dict:
         "by_condition": by_condition(kept, OUTCOME_COHORT_MEASURES, keys, drop_null=True),
         "facet_values": facet_values(kept, FACETS, keys),
         "missing_values": missing,
-        "histogram": dist.histogram(kept, HISTOGRAM_MEASURES, keys=keys),
-        "density_curve": dist.density_curve(kept, HISTOGRAM_MEASURES, keys=keys),
-        "stay_box_stats": dist.box_stats(kept, [key, CONDITION], "length_of_stay"),
-        "condition_share": dist.share(kept, CONDITION, keys=keys),
+        "describe_numeric": profiling.describe_numeric(kept, keys=keys),
+        "preview": top_n_per_group(kept, keys, preview_order(kept.drop(key)), 20),
+        "stay_by_gender": stay_by_gender(kept, keys),
+        **distribution_sections(kept, keys),
         "stay_trend_steps": stay_trend_steps(kept, keys),
     }
 

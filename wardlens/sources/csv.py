@@ -1,9 +1,9 @@
 """Admission records from CSV files with a header row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlens.schema import RAW_SCHEMA, SOURCE_HEADERS
-from wardlens.sources.tables import conform
+from wardlens.schema import RAW_SCHEMA
 
 
 def snake_name(header: str) -> str:
@@ -30,19 +30,19 @@ def normalize_headers(df: DataFrame, style: str = "snake") -> DataFrame:
     return df.toDF(*names)
 
 
-def read_admissions_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+def read_admissions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read admission CSV files with a header row into the raw schema.
 
-    With the default explicit schema there is no inference pass over the
-    data; headers are matched to columns by name, ignoring case and treating
-    spaces as underscores.
+    Headers are matched to columns by name, ignoring case and treating spaces
+    as underscores: columns may come in any order, missing ones are null and
+    others are left out. Values that don't fit their column's type are null.
+    Files read together must share one header; others raise an error.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    if infer_schema:
-        df = reader.option("inferSchema", True).csv(path)
-    else:
-        header_schema = RAW_SCHEMA.__class__(
-            [f.__class__(h, f.dataType, True) for h, f in zip(SOURCE_HEADERS, RAW_SCHEMA.fields)]
-        )
-        df = reader.option("enforceSchema", False).schema(header_schema).csv(path)
-    return conform(normalize_headers(df, "snake"), RAW_SCHEMA)
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("enforceSchema", False)
+    rows = normalize_headers(reader.csv(path), "snake")
+    return rows.select(
+        [
+            (F.col(f.name) if f.name in rows.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
+            for f in RAW_SCHEMA.fields
+        ]
+    )
