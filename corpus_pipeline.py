@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm import decontamination, language, packing, secrets, similarity
+from wardlens.llm.token_files import END_ID, default_tokenizer
 from wardlens.plans.workspace import work_path
 from wardlens.sources.tables import read_table
 
@@ -51,7 +52,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def batches(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Length bucket and batch of every document."""
-    return packing.pack(docs.select("doc_id", packing.word_count("text").alias("length")))
+    return packing.pack(docs.select("doc_id", packing.token_count(F.col("text"), spark, default_tokenizer(), END_ID).alias("length")))
 
 
 STAGES = [

@@ -116,6 +116,8 @@ def test_rule_measures_equal_a_plain_count(spark, folder, texts):
 def test_batches_keep_to_the_budget(spark, folder, texts):
     rows = queries.length_batches(spark, folder).collect()
     assert sorted(r["doc_id"] for r in rows) == sorted(texts)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert all(r["length"] == len(tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids) + 1 for r in rows)
     sizes = Counter((r["bucket"], r["batch"], r["padded_length"]) for r in rows)
     assert all(n == 1 or n * padded <= 65_536 for (_, _, padded), n in sizes.items())
     assert all(r["length"] <= r["padded_length"] for r in rows)

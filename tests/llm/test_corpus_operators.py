@@ -48,11 +48,11 @@ def test_models_without_labels(spark, odd, empty):
         assert all(r["s"]["lang_pred"] == "und" for r in said)
 
 
-def test_rules_shards_and_batches_of_odd_rows(odd, empty):
+def test_rules_shards_and_batches_of_odd_rows(spark, odd, empty):
     for docs in (odd, empty):
         n = docs.count()
         assert quality_rules.measure(docs).count() == n
-        sized = docs.withColumn("length", packing.word_count("text"))
+        sized = docs.withColumn("length", packing.token_count(F.col("text"), spark, token_files.default_tokenizer(), 2))
         assert packing.pack(sized).count() == n
         assert hilbert.assign_shards(sized.select("doc_id", "length"), "doc_id", {"length": F.col("length")}, 3).count() == n
 

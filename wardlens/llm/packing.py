@@ -8,10 +8,11 @@ inside a bucket hold as many documents as fit a budget of padded tokens.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.corpus import WHITE_SPACE, numbered, stored
+from wardlens.llm.corpus import numbered, stored
+from wardlens.llm.token_files import token_ids
 
 BUCKETS = 16
 BATCH_TOKENS = 65_536
@@ -19,9 +20,9 @@ BATCH_TOKENS = 65_536
 EXACT_LENGTHS = 512
 
 
-def word_count(text: str) -> Column:
-    """Words of a text column and an end mark; a null text has only the mark."""
-    return (F.coalesce(F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)) + 1).cast("long")
+def token_count(text: Column, spark: SparkSession, tokenizer_file: str, end_id: int) -> Column:
+    """Token ids of a text and the end id; a null text has only the end id."""
+    return F.size(token_ids(text, spark, tokenizer_file, end_id)).cast("long")
 
 
 def bucket_ends(longest: np.ndarray, count: np.ndarray, buckets: int = BUCKETS) -> list[int]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +9,11 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import decontamination, hilbert, language, packing, quality_model, quality_rules, secrets, similarity, token_files, toxicity
 from wardlens.llm.corpus import id_bucket
+from wardlens.llm.token_files import END_ID, default_tokenizer
 from wardlens.plans.workspace import work_path
 from wardlens.sources.tables import read_table
 
 SHARDS = 8
-END_ID = 2
 GOOD_ENOUGH = 0.3
 
 
@@ -72,8 +71,7 @@ def languages(spark: SparkSession, tables: str) -> DataFrame:
 def token_file_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Write the token ids of every document as ORC files and return what they hold."""
     path = work_path(spark, "tokens", uuid.uuid4().hex)
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_files.write_token_files(read_table(spark, tables, "documents"), path, tokenizer, END_ID)
+    token_files.write_token_files(read_table(spark, tables, "documents"), path, default_tokenizer(), END_ID)
     return token_files.token_digests(spark, path)
 
 
@@ -85,7 +83,7 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def length_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's length bucket and batch."""
     docs = read_table(spark, tables, "documents")
-    return packing.pack(docs.select("doc_id", packing.word_count("text").alias("length")))
+    return packing.pack(docs.select("doc_id", packing.token_count(F.col("text"), spark, default_tokenizer(), END_ID).alias("length")))
 
 
 def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ integer run-length encoding packs the token ids. Stripes are read in parallel.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -16,11 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+#: Ends every document.
+END_ID = 2
 #: Words whose token ids a task remembers.
 REMEMBERED_WORDS = 300_000
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true", "orc.row.index.stride": "1000", "orc.stripe.size": str(16 << 20), "compression": "zstd"}
 
 
+def default_tokenizer() -> str:
+    """The tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
