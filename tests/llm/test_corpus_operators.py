@@ -57,6 +57,21 @@ def test_rules_shards_and_batches_of_odd_rows(spark, odd, empty):
         assert hilbert.assign_shards(sized.select("doc_id", "length"), "doc_id", {"length": F.col("length")}, 3).count() == n
 
 
+def test_shards_hold_every_document_whole(spark, odd, empty, tmp_path):
+    for name, docs in (("odd", odd), ("empty", empty)):
+        placed = hilbert.assign_shards(docs, "doc_id", {"lang": F.col("lang"), "size": F.length("text")}, 3)
+        hilbert.write_shards(placed, str(tmp_path / name))
+        rows = hilbert.read_shards(placed, str(tmp_path / name)).collect()
+        assert sorted(((r["doc_id"], r["text"]) for r in rows), key=str) == sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str)
+        assert len({(r["shard"], r["slot"]) for r in rows}) == len(rows)
+
+
+def test_sources_that_start_alike_are_kept_apart(spark):
+    docs = spark.range(64).select(F.col("id").alias("doc_id"), F.concat(F.lit("https://example.org/"), F.col("id") % 4).alias("source"))
+    rows = hilbert.assign_shards(docs, "doc_id", {"source": F.col("source")}, 4).collect()
+    assert len({(r["shard"], r["source"]) for r in rows}) == 4
+
+
 def test_hilbert_neighbours_differ_by_one_step(spark):
     cells = spark.createDataFrame(list(itertools.product(range(8), range(8))), "x int, y int")
     path = [(r["x"], r["y"]) for r in cells.orderBy(hilbert.hilbert_index([F.col("x"), F.col("y")], 3)).collect()]

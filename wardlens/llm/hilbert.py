@@ -17,12 +17,6 @@ from wardlens.llm.corpus import numbered, stored
 CELL_BITS = 5
 
 
-def text_rank(text: Column) -> Column:
-    """A number that sorts like the first six bytes of a string, so that strings can be quantised."""
-    head = F.rpad(F.substring(F.hex(F.encode(text, "UTF-8")), 1, 12), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
-
-
 def hilbert_index(cells: list[Column], bits: int = CELL_BITS) -> Column:
     """Position on the Hilbert curve of a cell given by one number below 2**bits for each dimension.
 
@@ -58,14 +52,26 @@ def hilbert_index(cells: list[Column], bits: int = CELL_BITS) -> Column:
     return F.transform(F.array(turned), interleaved)[0]
 
 
-def quantised(rows: DataFrame, dimensions: list[str], bits: int = CELL_BITS) -> list[Column]:
-    """Cell number of every numeric dimension, from cut points that split the rows evenly; nulls lie in cell 0."""
-    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = rows.agg(*(F.percentile_approx(d, shares, 10_000).alias(d) for d in dimensions)).first()
+def text_cuts(rows: DataFrame, dimension: str, tie: Column, bits: int = CELL_BITS) -> list[str]:
+    """Values of a string column that split its sorted non-null rows evenly; rows of equal value are ordered by tie."""
+    known = numbered(rows.select(dimension, tie.alias("_tie")).where(F.col(dimension).isNotNull()), F.col(dimension), F.col("_tie"))
+    n = known.count()
+    places = sorted({n * k // (1 << bits) for k in range(1, 1 << bits)})
+    return [r[0] for r in known.where(F.col("_rank").isin(places)).select(dimension).distinct().collect()]
+
+
+def quantised(rows: DataFrame, dimensions: list[str], tie: Column, bits: int = CELL_BITS) -> list[Column]:
+    """Cell number of every dimension, from cut points that split the rows evenly; nulls lie in cell 0.
+
+    Strings are compared by their whole value, all other dimensions as numbers.
+    """
+    kinds, shares = dict(rows.dtypes), [k / (1 << bits) for k in range(1, 1 << bits)]
+    numbers = [d for d in dimensions if kinds[d] != "string"]
+    cuts = rows.agg(F.count("*"), *(F.percentile_approx(F.col(d).cast("double"), shares, 10_000).alias(d) for d in numbers)).first()
     made = []
     for d in dimensions:
-        points = sorted(set(cuts[d] or []))
-        below = F.size(F.filter(F.array(*(F.lit(float(p)) for p in points)), lambda p: p <= F.col(d))) if points else F.lit(0)
+        points = sorted(set(cuts[d] or [])) if d in numbers else text_cuts(rows, d, tie, bits)
+        below = F.size(F.filter(F.array(*map(F.lit, points)), lambda p: p <= F.col(d))) if points else F.lit(0)
         made.append(F.when(F.col(d).isNull(), 0).otherwise(F.floor(below * ((1 << bits) - 1) / max(len(points), 1))))
     return made
 
@@ -74,14 +80,16 @@ def assign_shards(rows: DataFrame, id_col: str, dimensions: dict[str, Column], s
     """Add `curve`, `shard` (from 0) and `slot` (from 0 within a shard) to rows; shards differ by one row at most.
 
     Equal cells are ordered by id. Rows are range partitioned by that order, numbered inside each partition and offset
-    by the partitions before it, so no task needs more than its own range, however many rows share a cell. Pass rows
-    without their texts: all columns are shuffled once and stored. An empty table gives an empty result.
+    by the partitions before it, so no task needs more than its own range, however many rows share a cell. Whole rows
+    are shuffled once and stored, so texts may come along, and null or repeated ids do no harm. An empty table gives an
+    empty result.
     """
     axes = [f"_axis{k}" for k in range(len(dimensions))]
-    based = stored(rows.select("*", *(c.cast("double").alias(a) for a, c in zip(axes, dimensions.values(), strict=True))))
-    placed = based.withColumn("curve", hilbert_index(quantised(based, axes))).drop(*axes)
+    measured = stored(rows.select(F.monotonically_increasing_id().alias("_tie"), *(c.alias(a) for a, c in zip(axes, dimensions.values(), strict=True))))
+    cells = hilbert_index(quantised(measured, axes, F.col("_tie")))
+    placed = rows.select("*", *(c.alias(a) for a, c in zip(axes, dimensions.values(), strict=True))).withColumn("curve", cells).drop(*axes)
     ranked = numbered(placed, F.col("curve"), F.xxhash64(id_col), F.col(id_col))
-    total = placed.count()
+    total = measured.count()
     return (
         ranked.withColumn("shard", F.expr(f"cast(_rank * {shards} div {max(total, 1)} as int)"))
         .withColumn("slot", F.expr(f"_rank - (cast(shard as bigint) * {total} + {shards - 1}) div {shards}"))
@@ -89,7 +97,14 @@ def assign_shards(rows: DataFrame, id_col: str, dimensions: dict[str, Column], s
     )
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, id_col: str, path: str) -> None:
-    """Write whole documents as Parquet, one folder per shard, rows in curve order within each file."""
-    keyed = docs.join(placed.select(id_col, "shard", "slot"), id_col)
-    keyed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write rows of assign_shards as Parquet, one folder per shard, rows in curve order within each file.
+
+    The rows are stored in curve order already, so each task writes a short range of the curve.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+
+
+def read_shards(placed: DataFrame, path: str) -> DataFrame:
+    """What write_shards wrote of placed."""
+    return placed.sparkSession.read.schema(placed.schema).parquet(path)

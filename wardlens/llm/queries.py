@@ -42,13 +42,15 @@ def benchmark_overlaps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents in eight shards of equal row counts, near in language, source and size."""
+    """Write all documents into eight shards of equal row counts, near in language, source and size; return what they hold."""
     docs = read_table(spark, tables, "documents")
+    size = lambda data: (F.octet_length(data) + 1).cast("long")
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    rows = docs.select("doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), "lang", "source")
-    dimensions = {"lang": hilbert.text_rank(F.col("lang")), "source": hilbert.text_rank(F.col("source")), "size": F.col("size")}
-    placed = hilbert.assign_shards(rows, "doc_id", dimensions, SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+    placed = hilbert.assign_shards(docs, "doc_id", {"lang": F.col("lang"), "source": F.col("source"), "size": size(data)}, SHARDS)
+    path = work_path(spark, "shards", uuid.uuid4().hex)
+    hilbert.write_shards(placed, path)
+    written = hilbert.read_shards(placed, path)
+    return written.select("doc_id", size(data).alias("size"), F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 
 def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
