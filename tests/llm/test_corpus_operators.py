@@ -4,6 +4,8 @@ import base64
 import gzip
 import itertools
 import os
+import textwrap
+import zlib
 
 import numpy as np
 import pytest
@@ -94,6 +96,26 @@ def test_secrets_in_nested_layers():
     assert secrets.scan(None) == [] and secrets.scan("%41%zz \\u12 plain") == []
 
 
+def test_secrets_in_all_forms_of_base64():
+    secret = "password=hunter2hunter2"  # made up for the test, like the texts around it
+    filler = " ".join(str(i * i) for i in range(99))
+    url_safe = lambda data: base64.urlsafe_b64encode(data).decode()
+    lines = lambda data: "\n".join(textwrap.wrap(base64.b64encode(data).decode(), 76))
+    late = next(e for i in range(999) if (e := url_safe(zlib.compress(f"{i} {secret} {filler}".encode()))) and min(e.find(c) % 9999 for c in "-_") >= 16)
+    forms = {
+        "URL-safe, compressed": late,
+        "URL-safe, separators before the secret": url_safe(f"is this plain text??? ~~~>>> {secret}".encode()),
+        "lines": lines(f"{filler} {secret} {filler}".encode()),
+        "lines, compressed": lines(zlib.compress(f"{filler} {secret}".encode())),
+        "CRLF lines": lines(f"{filler} {secret}".encode()).replace("\n", "\r\n"),
+        "non-breaking space": base64.b64encode(f"a\u00a0b {secret}".encode()).decode(),
+        "behind a path": "files/of-the/" + base64.b64encode(secret.encode()).decode(),
+    }
+    for name, wrapped in forms.items():
+        spans = secrets.scan(f"see {wrapped} end")
+        assert any(k == "assign" and 4 <= s < e <= 4 + len(wrapped) for k, s, e in spans), name
+
+
 def test_redaction(odd):
     rows = odd.select("text", secrets.redacted(F.col("text"), secrets.secret_spans(F.col("text"))["all"]).alias("clean")).collect()
     assert all(r["text"] == r["clean"] for r in rows)

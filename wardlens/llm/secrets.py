@@ -11,11 +11,12 @@ which span of the original text it came from.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
+import sys
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import Column
@@ -27,7 +28,14 @@ _access = re.compile(r"AKIA[A-Z0-9]{16,}")
 _hex = re.compile(r"[0-9a-f]{24,}")
 _percent = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _escape = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-_base64 = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}|[A-Za-z0-9_-]{16,}={0,2}")
+_base64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+_line_below = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+)")
+_separator = re.compile(r"[+/_-]")
+_padding = re.compile(r"={0,2}")
+_control = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]")
+_standard = str.maketrans("-_", "+/")
+#: Bytes of text that uncompressed base64 must hold; fewer can be valid by chance.
+LEAST_BYTES = 12
 
 Span = tuple[int, int]
 #: A piece of a layer to replace: its span, the decoded text, and the part of the span behind each decoded character.
@@ -70,31 +78,86 @@ def from_escapes(text: str) -> Iterator[Piece]:
             yield m.start(), m.end(), c, [m.span()]
 
 
-def _inflated(data: bytes) -> bytes | None:
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0):
-        try:
-            return zlib.decompressobj(47).decompress(data)
-        except zlib.error:
-            return None
-    return None
+def _packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0)
+
+
+def _inflated(data: bytes) -> tuple[bytes, int]:
+    """What compressed data holds up to its end or first error, and how many bytes of data that took."""
+    stream, parts, used = zlib.decompressobj(47), [], 0
+    try:
+        while used < len(data) and not stream.eof:
+            parts.append(stream.decompress(data[used : used + 4096]))
+            used = min(used + 4096, len(data)) - len(stream.unused_data)
+    except zlib.error:
+        pass
+    return b"".join(parts), used
+
+
+def _leading_text(data: bytes) -> str:
+    """The valid UTF-8 that data begins with; empty if most of it is control characters."""
+    try:
+        text = data.decode()
+    except UnicodeDecodeError as e:
+        text = data[: e.start].decode()
+    return text if 2 * len(_control.findall(text)) <= len(text) else ""
+
+
+def _places(text: str, start: int, end: int) -> Iterator[int]:
+    """Offsets of the base64 characters from start to end and, if a line ends there, of the lines that continue it.
+
+    Such lines are equally long but for the last; the first may begin behind other text.
+    """
+    yield from range(start, end)
+    size, first = end - start, True
+    while (below := _line_below.match(text, end)) and (first or len(below[1]) <= size):
+        yield from range(*below.span(1))
+        if len(below[1]) < size:
+            return
+        size, first, end = len(below[1]), False, below.end()
+
+
+def _unwrapped(text: str, start: int, end: int) -> Piece | None:
+    """The text behind the base64 characters from start on, as far as they hold text. More are read while all do."""
+    size = 64
+    while True:
+        places = list(islice(_places(text, start, end), size))
+        more = len(places) == size
+        places = places[: len(places) - (len(places) % 4 == 1)]
+        data = base64.b64decode("".join(map(text.__getitem__, places)).translate(_standard) + "=" * (-len(places) % 4))
+        if _packed(data):
+            if more:
+                size = sys.maxsize
+                continue
+            plain, used = _inflated(data)
+            if decoded := _leading_text(plain):
+                stop = _padding.match(text, places[min(-(-used * 4 // 3), len(places)) - 1] + 1).end()
+                return start, stop, decoded, [(start, stop)] * len(decoded)
+        decoded = _leading_text(data)
+        used = len(decoded.encode())
+        if not more or used < len(data) - 3:
+            break
+        size *= 8
+    if used < LEAST_BYTES:
+        return None
+    ends = [*(p - start for p in places[: -(-used * 4 // 3)]), places[-(-used * 4 // 3) - 1] + 1 - start]
+    stop = _padding.match(text, start + ends[-1]).end()
+    return start, stop, decoded, _spread(decoded, start, lambda b: ends[min(-(-b * 4 // 3), len(ends) - 1)])
 
 
 def from_base64(text: str) -> Iterator[Piece]:
-    """Runs that decode to printable text, at once or after decompression."""
-    for m in _base64.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        plain = _inflated(data)
-        try:
-            decoded = (data if plain is None else plain).decode()
-        except UnicodeDecodeError:
-            continue
-        if decoded and all(c.isprintable() or c in "\t\r\n" for c in decoded):
-            whole = [m.span()] * len(decoded)
-            yield m.start(), m.end(), decoded, whole if plain is not None else _spread(decoded, m.start(), lambda b: min(-(-b * 4 // 3), len(m[0])))
+    """Base64 of text, at once or after decompression, in both alphabets and over several lines.
+
+    Other characters of the alphabets, such as a path, may stand before it, so it is looked for behind each separator too.
+    """
+    at = 0
+    while run := _base64.search(text, at):
+        at = run.end()
+        for start in chain([run.start()], (s.end() for s in _separator.finditer(text, run.start(), run.end() - 15))):
+            if run.end() - start >= 16 and (piece := _unwrapped(text, start, run.end())):
+                yield piece
+                at = piece[1]
+                break
 
 
 DECODERS = (from_percent, from_escapes, from_base64)
