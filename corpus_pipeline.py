@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm import decontamination, language, packing, secrets, similarity
+from wardlens.llm.corpus import stored
 from wardlens.llm.token_files import END_ID, default_tokenizer
 from wardlens.plans.workspace import work_path
 from wardlens.sources.tables import read_table
@@ -26,22 +27,25 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     return docs.withColumn("_said", said).where(F.col("_said.lang_pred") != language.UNDETERMINED).drop("_said")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Rows with a stored `_key` of their own, since ids may be null or repeated."""
+    return stored(docs.withColumn("_key", F.monotonically_increasing_id()))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and documents without an id."""
-    groups = similarity.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    """Keep one document of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    rows = keyed(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    members = similarity.near_duplicates(rows, "_key").select("_key", "component_id").join(rows.select("_key", "doc_id"), "_key")
+    kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first._key")
+    return rows.join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    found = decontamination.contaminated(docs, read_table(spark, tables, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    found = decontamination.contaminated(rows, read_table(spark, tables, "benchmark"), "_key").select("_key").distinct()
+    return rows.join(found, "_key", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
