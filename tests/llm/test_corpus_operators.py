@@ -132,6 +132,12 @@ def test_benchmark_passage_with_replaced_words(spark, odd, empty):
     assert decontamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    docs = spark.createDataFrame([(1, "Well: who wrote the first atlas? Nobody knows."), (2, "who wrote the second atlas"), (3, "wrote the first")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "Who wrote the first atlas?"), (8, " ".join(f"term{i}" for i in range(30)))], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.contaminated(docs, bench).collect()] == [(1, 7, 5, 1, 6)]
+
+
 def test_token_files_of_odd_rows(spark, odd, empty, tmp_path):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for name, docs in (("odd", odd), ("empty", empty)):

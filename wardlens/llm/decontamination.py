@@ -58,12 +58,17 @@ def overlap(doc: np.ndarray, item: np.ndarray, at: int, start: int) -> tuple[int
 
 
 class Items:
-    """Benchmark items with the sorted seed hashes of all their positions."""
+    """Benchmark items with the sorted seed hashes of all their positions.
+
+    An item that is shorter than every seed has one hash, of all its words.
+    """
 
     def __init__(self, ids: list, words: list[np.ndarray]):
         self.ids, self.words, self.index = ids, words, []
-        for seed in SEEDS:
-            found = [seed_hashes(w, seed) for w in words]
+        short = {len(w) for w in words if 0 < len(w) < min(map(len, SEEDS))}
+        self.seeds = (*SEEDS, *("1" * n for n in sorted(short)))
+        for seed in self.seeds:
+            found = [seed_hashes(w if seed in SEEDS or len(w) == len(seed) else w[:0], seed) for w in words]
             item = np.repeat(np.arange(len(words)), [len(f) for f in found])
             place = np.concatenate([np.arange(len(f)) for f in found] or [np.empty(0, int)])
             h = np.concatenate(found or [np.empty(0, np.uint64)])
@@ -74,7 +79,7 @@ class Items:
         """The largest overlap with every item that the document holds enough of: (item id, words, first, end)."""
         best: dict[int, tuple[int, int, int]] = {}
         tried = set()
-        for seed, (known, items, places) in zip(SEEDS, self.index, strict=True):
+        for seed, (known, items, places) in zip(self.seeds, self.index, strict=True):
             h = seed_hashes(doc, seed)
             low = np.searchsorted(known, h)
             hits = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == h) if len(known) else ()
@@ -94,7 +99,7 @@ class Items:
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """(id_col, item_col, equal_words, first_word, end_word) of every benchmark item that a document holds enough of.
 
-    Clean documents have no row; nor have null texts, and items shorter than the shortest seed are not searched for.
+    Clean documents have no row; nor have null texts. Items of fewer than LEAST_WORDS words must be there whole.
     All documents are read once for each block of BLOCK_WORDS benchmark words.
     """
     spark = docs.sparkSession
