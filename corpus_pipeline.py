@@ -19,12 +19,16 @@ from wardlens.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a recognisable language; without any labelled text to learn from, keep all."""
+    """Drop documents in no language of the labelled texts, and fill in missing languages.
+
+    Without any labelled text to learn from, all documents stay as they are.
+    """
     model = language.fit(docs, F.lit(True))
     if model is None:
         return docs
     said = language.identify(docs, model)
-    return docs.withColumn("_said", said).where(F.col("_said.lang_pred") != language.UNDETERMINED).drop("_said")
+    known = (F.col("_said.lang_pred") != language.UNDETERMINED) & (F.col("_said.loss") <= model.most_loss)
+    return docs.withColumn("_said", said).where(known).withColumn("lang", F.coalesce("lang", "_said.lang_pred")).drop("_said")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

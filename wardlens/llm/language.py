@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 SLOT_BITS = 13
 #: Documents of each language that the classifiers are fitted on.
 SAMPLE_PER_LANGUAGE = 300
+#: Share of labelled texts, each judged without having been learned from, whose loss counts as that of a known language.
+CLEAN_SHARE = 0.999
 #: Gap between the two lowest mean losses under which a text is ambiguous.
 AMBIGUOUS_GAP = 0.02
 
@@ -61,16 +63,21 @@ class LanguageModel:
     code: np.ndarray
     weights: np.ndarray
     bit_weight: np.ndarray
+    #: Texts whose best codeword costs more are in none of the languages.
+    most_loss: float = np.inf
 
-    def predict(self, vectors: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, confidence from 0 to 1 and ambiguity of each feature vector."""
-        said = vectors @ self.weights
-        loss = np.maximum(0, 1 - said[:, None, :] * self.code[None, :, :]) @ self.bit_weight
+    def losses(self, said: np.ndarray) -> np.ndarray:
+        """What each codeword costs, given the classifiers' outputs."""
+        return np.maximum(0, 1 - said[:, None, :] * self.code[None, :, :]) @ self.bit_weight
+
+    def predict(self, vectors: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Language, confidence from 0 to 1, ambiguity and lowest loss of each feature vector."""
+        loss = self.losses(vectors @ self.weights)
         best = loss.argmin(1)
         odds = np.exp(8 * (loss.min(1, keepdims=True) - loss))
         ranked = np.sort(loss, 1)
         gap = ranked[:, 1] - ranked[:, 0] if loss.shape[1] > 1 else np.full(len(loss), np.inf)
-        return [self.languages[i] for i in best], 1 / odds.sum(1), gap < AMBIGUOUS_GAP
+        return [self.languages[i] for i in best], 1 / odds.sum(1), gap < AMBIGUOUS_GAP, ranked[:, 0]
 
 
 def fit(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
@@ -96,29 +103,34 @@ def fit(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: s
     balance = np.sqrt(len(rows) / (len(languages) * np.bincount(which)))[which][:, None].astype(np.float32)
     xb = x * balance
     kernel = xb @ xb.T + 0.3 * np.eye(len(x), dtype=np.float32)
-    weights = xb.T @ np.linalg.solve(kernel, target * balance)
+    inverse = np.linalg.inv(kernel)
+    shares = inverse @ (target * balance)
+    weights = xb.T @ shares
+    unseen = target - shares / (np.diag(inverse)[:, None] * balance)  # outputs for each text if fitted on all others
     right = np.clip((np.sign(x @ weights) == target).mean(0), 0.51, 0.999)
     trust = np.log(right / (1 - right))
-    return LanguageModel(languages, code, weights.astype(np.float32), (trust / trust.sum()).astype(np.float32))
+    model = LanguageModel(languages, code, weights.astype(np.float32), (trust / trust.sum()).astype(np.float32))
+    model.most_loss = float(np.quantile(model.losses(unseen).min(1), CLEAN_SHARE, method="higher"))
+    return model
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> Column:
-    """A struct (lang_pred, score, ambiguous) for a text column.
+    """A struct (lang_pred, score, ambiguous, loss) for a text column; a loss above the model's most_loss is in no known language.
 
-    Null, empty and letterless texts are `und` with score 0; so is every text when there is no model.
+    Null, empty and letterless texts are `und` with score 0 and no loss; so is every text when there is no model.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
+    @F.pandas_udf("lang_pred string, score double, ambiguous boolean, loss double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         fitted = held.value
         for texts in batches:
-            out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": True}, index=range(len(texts)))
+            out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": True, "loss": np.nan}, index=range(len(texts)))
             known = [i for i, t in enumerate(texts) if t and _letter.search(t)] if fitted else []
             for start in range(0, len(known), 256):
                 part = known[start : start + 256]
-                lang, score, ambiguous = fitted.predict(np.stack([features(texts.iloc[i]) for i in part]))
-                for name, values in (("lang_pred", lang), ("score", score.astype(float)), ("ambiguous", ambiguous)):
+                lang, score, ambiguous, loss = fitted.predict(np.stack([features(texts.iloc[i]) for i in part]))
+                for name, values in (("lang_pred", lang), ("score", score.astype(float)), ("ambiguous", ambiguous), ("loss", loss.astype(float))):
                     out.iloc[part, out.columns.get_loc(name)] = values
             yield out
 

@@ -67,7 +67,7 @@ def languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     held_out = id_bucket(F.col("doc_id"), 3) == 1
     said = language.identify(docs, language.fit(docs, ~held_out))
-    return docs.select("doc_id", held_out.alias("held_out"), said.alias("said")).select("doc_id", "held_out", "said.*")
+    return docs.select("doc_id", held_out.alias("held_out"), said.alias("said")).select("doc_id", "held_out", "said.lang_pred", "said.score", "said.ambiguous")
 
 
 def token_file_digests(spark: SparkSession, tables: str) -> DataFrame:
