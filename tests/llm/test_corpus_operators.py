@@ -54,7 +54,7 @@ def test_rules_shards_and_batches_of_odd_rows(spark, odd, empty):
     for docs in (odd, empty):
         n = docs.count()
         assert quality_rules.measure(docs).count() == n
-        sized = docs.withColumn("length", packing.token_count(F.col("text"), spark, token_files.default_tokenizer(), 2))
+        sized = docs.withColumn("length", token_files.token_count(F.col("text"), spark, token_files.default_tokenizer()))
         assert packing.pack(sized).count() == n
         assert hilbert.assign_shards(sized.select("doc_id", "length"), "doc_id", {"length": F.col("length")}, 3).count() == n
 

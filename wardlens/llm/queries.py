@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import decontamination, hilbert, language, packing, quality_model, quality_rules, secrets, similarity, token_files, toxicity
-from wardlens.llm.corpus import id_bucket
+from wardlens.llm import alignment, decontamination, hilbert, language, packing, pieces, quality_model, quality_rules, secrets, similarity, token_files, toxicity
+from wardlens.llm.corpus import id_bucket, stored
 from wardlens.llm.token_files import END_ID, default_tokenizer
 from wardlens.plans.workspace import work_path
 from wardlens.sources.tables import read_table
@@ -85,9 +85,29 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def length_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's length bucket and batch."""
     docs = read_table(spark, tables, "documents")
-    return packing.pack(docs.select("doc_id", packing.token_count(F.col("text"), spark, default_tokenizer(), END_ID).alias("length")))
+    return packing.pack(docs.select("doc_id", token_files.token_count(F.col("text"), spark, default_tokenizer()).alias("length")))
 
 
 def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality_rules.measure(read_table(spark, tables, "documents"))
+
+
+def piece_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document with a sentencepiece model, decode its ids again, and return digests of both."""
+    model = pieces.default_model()
+    rows = read_table(spark, tables, "documents").select("doc_id", pieces.encode(F.col("text"), spark, model).alias("ids"))
+    rows = rows.withColumn("decoded", pieces.decode(F.col("ids"), spark, model))
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignments(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document, and how usual their pairs are."""
+    docs, model = read_table(spark, tables, "documents"), pieces.default_model()
+    found = alignment.align(alignment.distinct_texts(docs).where("text <> ''"), alignment.default_tokenizer(), model)
+    groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    found = stored(found.select(alignment.text_key(F.col("text")).alias("text_key"), "copies", "n_a", "n_b", "n_groups", "links", groups))
+    measures = alignment.with_pair_measures(found, alignment.pair_counts(found), model)
+    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    rows = alignment.to_documents(docs.select("doc_id", "text"), measures.select("text_key", *numbers, "groups_sha256"))
+    return rows.select("doc_id", *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers), F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"))

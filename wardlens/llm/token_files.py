@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from wardlens.llm.chunk_table import word_table
 
 #: Ends every document.
 END_ID = 2
-#: Words whose token ids a task remembers.
-REMEMBERED_WORDS = 300_000
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true", "orc.row.index.stride": "1000", "orc.stripe.size": str(16 << 20), "compression": "zstd"}
 
 
@@ -29,40 +29,35 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
-
-    This equals encoding whole texts for tokenizers that split at white space and drop it.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
-
-    def encode(self, text: str, end_id: int) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.int32)
-        return np.concatenate([*map(self.known.__getitem__, words), np.array([end_id], np.int32)])
-
-
 def token_ids(text: Column, spark: SparkSession, tokenizer_file: str, end_id: int) -> Column:
     """Token ids of a text and end_id; a null text is empty. The tokenizer's definition is sent to the tasks."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        held = spark.sparkContext.broadcast(f.read())
+    held = _definition(spark, tokenizer_file)
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = WordEncoder(held.value)
         for texts in batches:
-            yield pd.Series([encoder.encode(t or "", end_id) for t in texts], dtype=object)
+            yield pd.Series([*word_table(held.value).token_ids(texts.fillna("").tolist(), end_id)], dtype=object)
 
     return encode(text)
 
 
+def token_count(text: Column, spark: SparkSession, tokenizer_file: str) -> Column:
+    """How many token ids a text has, end id included; a null text has only the end id."""
+    held = _definition(spark, tokenizer_file)
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(word_table(held.value).counts(texts.fillna("").tolist()) + 1)
+
+    return count(text)
+
+
+def _definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return spark.sparkContext.broadcast(f.read())
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write (doc_id, n_tokens, ids) as ORC, in ascending order of ids over all files; nulls come first."""
     ordered = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -87,8 +82,8 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
 
     rows = read_token_files(spark, path).select("doc_id", "n_tokens", crc("ids").alias("ids_crc32"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    sizes = read_token_files(spark, path).groupBy(F.col("_metadata.file_name").alias("file")).agg(F.sum("n_tokens").alias("size"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = read_token_files(spark, path).groupBy(F.col("_metadata.file_name").alias("file")).agg(F.sum("n_tokens").alias("size"), F.min("doc_id").alias("first"))
+    earlier = Window.orderBy(F.asc_nulls_first("first"), "file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
     inside = Window.partitionBy("file").orderBy("doc_id", "block", "row").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("offset") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))
