@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import decontamination, language, packing, secrets, similarity
 from wardlens.llm.corpus import stored
-from wardlens.llm.token_files import END_ID, default_tokenizer
+from wardlens.llm.token_files import default_tokenizer, token_count
 from wardlens.plans.workspace import work_path
 from wardlens.sources.tables import read_table
 
@@ -59,8 +59,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def batches(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Length bucket and batch of every document."""
-    return packing.pack(docs.select("doc_id", packing.token_count(F.col("text"), spark, default_tokenizer(), END_ID).alias("length")))
+    """Length bucket and batch of every document. Its text's hash tells apart rows whose ids are null or repeated."""
+    length = token_count(F.col("text"), spark, default_tokenizer()).alias("length")
+    return packing.pack(docs.select("doc_id", F.sha2("text", 256).alias("text_sha256"), length), keep=["text_sha256"])
 
 
 STAGES = [
