@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardlens.llm.chunk_table import piece_processor, piece_table
+from wardlens.llm.chunk_table import ChunkTable, piece_processor, piece_table
 from wardlens.llm.pieces import held_model
 
-#: Texts that are tokenised at a time.
-BLOCK_TEXTS = 64
+#: Texts that a worker returns at a time.
+BLOCK_TEXTS = 256
+#: No byte-level token reaches from a character over a single space to the next one.
+_between_words = re.compile(r"(?<=\S)(?= \S)")
 _byte_piece = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -45,33 +47,35 @@ class Aligner:
 
     def __init__(self, definition: str, model: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.first, self.second = Tokenizer.from_str(definition), piece_table(model)
-        self.first.encode_special_tokens = True
-        letters, pieces = byte_letters(), piece_processor(model)
-        names = map(self.first.id_to_token, range(self.first.get_vocab_size()))
+        first, pieces, letters = Tokenizer.from_str(definition), piece_processor(model), byte_letters()
+        first.encode_special_tokens = True
+        encode = lambda chunks: [e.ids for e in first.encode_batch_fast(chunks, add_special_tokens=False)]
+        self.first, self.second = ChunkTable(lambda text: _between_words.split(f" {text}"), encode), piece_table(model)
+        names = map(first.id_to_token, range(first.get_vocab_size()))
         self.bytes_a = [bytes(letters[c] for c in n) if n and letters.keys() >= set(n) else (n or "").encode() for n in names]
         names = map(pieces.id_to_piece, range(pieces.get_piece_size()))
         self.bytes_b = [bytes([int(m[1], 16)]) if (m := _byte_piece.fullmatch(n)) else n.replace("▁", " ").encode() for n in names]
-        self.size_a, self.size_b = (np.array([len(b) for b in names]) for names in (self.bytes_a, self.bytes_b))
+        self.size_a, self.size_b = (np.array([len(b) for b in known]) for known in (self.bytes_a, self.bytes_b))
+        numbers = range(max(len(self.bytes_a), len(self.bytes_b)))
+        self.followed_by = {mark: np.array([f"{i}{mark}" for i in numbers], object) for mark in ",|;"}
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
         """(tokens of the first, tokens of the second, groups, the groups' ids as text, linked pairs as numbers) of each text."""
-        spaced = [f" {t}" for t in texts]
-        ids_a = (np.array(e.ids, np.int64) for e in self.first.encode_batch_fast(spaced, add_special_tokens=False))
-        for text, a, b in zip(spaced, ids_a, self.second.token_ids(texts), strict=True):
-            data, list_a, list_b = text.encode("utf-8", "replace"), a.tolist(), b.tolist()
-            if len(data) == 1 or any(b"".join(map(known.__getitem__, ids)) != data for known, ids in ((self.bytes_a, list_a), (self.bytes_b, list_b))):
+        for text, a, b in zip(texts, self.first.token_ids(texts), self.second.token_ids(texts), strict=True):
+            data = f" {text}".encode("utf-8", "replace")
+            if not text or any(b"".join(map(known.__getitem__, ids.tolist())) != data for known, ids in ((self.bytes_a, a), (self.bytes_b, b))):
                 yield 0, 0, 0, "", np.empty(0, np.int64)
                 continue
             ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
             at = np.searchsorted(ends_b, ends_a)
-            in_a = np.flatnonzero(ends_b[at] == ends_a)
-            in_b = at[in_a]
-            names_a, names_b, groups, i, j = [*map(str, list_a)], [*map(str, list_b)], [], 0, 0
-            for m, n in zip((in_a + 1).tolist(), (in_b + 1).tolist(), strict=True):
-                groups.append(f"{','.join(names_a[i:m])}|{','.join(names_b[j:n])}")
-                i, j = m, n
-            yield len(a), len(b), len(groups), ";".join(groups), a[in_a] * len(self.bytes_b) + b[in_b]
+            last_a = np.flatnonzero(ends_b[at] == ends_a)
+            last_b = at[last_a]
+            linked = ends_a[last_a]
+            groups = np.concatenate([2 * np.searchsorted(linked, ends_a), 2 * np.searchsorted(linked, ends_b) + 1])
+            names_a, names_b = self.followed_by[","][a], self.followed_by[","][b]
+            names_a[last_a], names_b[last_b] = self.followed_by["|"][a[last_a]], self.followed_by[";"][b[last_b]]
+            names = np.concatenate([names_a, names_b])[np.argsort(groups, kind="stable")]
+            yield len(a), len(b), len(linked), "".join(names.tolist())[:-1], a[last_a].astype(np.int64) * len(self.bytes_b) + b[last_b]
 
 
 @lru_cache(1)
@@ -100,16 +104,17 @@ def align(texts: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
     model = held_model(spark, model_file)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
-    names = ["n_a", "n_b", "n_groups", "groups", "links"]
+    names = ["text", "copies", "n_a", "n_b", "n_groups", "groups", "links"]
 
-    @F.pandas_udf("n_a long, n_b long, n_groups long, groups string, links array<long>")
-    def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = aligner(definition.value, model.value)
         for batch in batches:
-            rows = batch.fillna("").tolist()
-            yield pd.DataFrame([r for i in range(0, len(rows), BLOCK_TEXTS) for r in both.align(rows[i : i + BLOCK_TEXTS])], columns=names)
+            for start in range(0, len(batch), BLOCK_TEXTS):
+                part = batch.iloc[start : start + BLOCK_TEXTS]
+                found = both.align(part["text"].fillna("").tolist())
+                yield pd.DataFrame([(*row, *measures) for row, measures in zip(part.itertuples(index=False), found, strict=True)], columns=names)
 
-    return texts.withColumn("_found", aligned("text")).select("text", "copies", *(f"_found.{n}" for n in names))
+    return texts.select("text", "copies").mapInPandas(aligned, "text string, copies long, n_a long, n_b long, n_groups long, groups string, links array<long>")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

@@ -104,12 +104,30 @@ def _words(text: str) -> list[bytes]:
     return (data if _case_matters.search(data) else data.lower()).split()
 
 
+_plain_word = re.compile(rb"([a-z]+)([.,]?)")
+
+
 @lru_cache(1)
 def word_table(definition: str) -> ChunkTable:
-    """For a tokenizer, given as JSON, that lower-cases texts, splits them at white space and drops it."""
+    """For a tokenizer, given as JSON, that lower-cases texts, splits them at white space and drops it.
+
+    If it leaves plain letters as they are and splits stops from them, such words go straight to its model.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
-    encode = lambda words: [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+    whole = lambda words: [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    split = tokenizer.pre_tokenizer and [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(f"{letters},{letters}.")]
+    if split != [letters, ",", letters, "."] or tokenizer.normalizer.normalize_str(letters) != letters:
+        return ChunkTable(_words, whole)
+    model = tokenizer.model
+    stops = {b"": []} | {s: whole([s])[0] for s in (b".", b",")}
+
+    def encode(words: list[bytes]) -> list[list[int]]:
+        plain = [*map(_plain_word.fullmatch, words)]
+        others = iter(whole([w for w, m in zip(words, plain, strict=True) if not m]))
+        return [[t.id for t in model.tokenize(m[1].decode())] + stops[m[2]] if m else next(others) for m in plain]
+
     return ChunkTable(_words, encode)
 
 
