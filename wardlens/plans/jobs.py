@@ -521,8 +521,73 @@ def feed_census(spark, base_dir):
     return feed.daily_census(feed_visit_upsert(spark, base_dir))
 
 
+def _visit_messages(spark, base_dir):
+    from wardlens.streaming import visits
+
+    root = _feed_root(spark, base_dir)
+    visits.merge_messages(_feed_stream(spark, base_dir), root)
+    return visits.visit_messages(spark, root)
+
+
+def feed_visit_history(spark, base_dir):
+    """Every version of every visit's record, with the time in which it held."""
+    from wardlens.streaming import visits
+
+    return visits.visit_history(_visit_messages(spark, base_dir))
+
+
+def feed_overdue_discharges(spark, base_dir):
+    """Visits that were admitted over 90 days ago and never reported as discharged."""
+    from wardlens.streaming import visits
+
+    return visits.overdue_discharges(_visit_messages(spark, base_dir))
+
+
 # Patients and models ---------------------------------------------------------
 
+def readmission_by_patient_history(spark, base_dir):
+    """Days since each patient's last discharge, next to the supplied readmission value.
+
+    How often both agree is stored as readmission_comparison among the reports.
+    """
+    from wardlens.operators.pathways import days_since_discharge
+
+    columns = ["name", "gender", "blood_type", "date_of_admission", "discharge_date", "hospital", COND, "readmission"]
+    rows = days_since_discharge(stored_clean(spark, base_dir, "visits").select(columns)).select(*columns, "days_since_discharge", "readmitted")
+    table = rows.groupBy("readmission", "readmitted").agg(F.count("*").alias("stays"))
+    version = input_fingerprint(spark, table_path(base_dir, "admissions"))
+    table.write.mode("overwrite").parquet(work_path(spark, "reports", "readmission_comparison", version))
+    return rows
+
+
+def hospital_patient_flow(spark, base_dir):
+    """Admissions within 30 days of a discharge, per pair of hospitals."""
+    from wardlens.operators.pathways import patient_flow
+
+    return patient_flow(clean_visits(spark, base_dir))
+
+
+def discharge_curve_by_condition(spark, base_dir):
+    """Share of patients still in hospital after each day, per condition."""
+    from wardlens.operators.outcomes import discharge_curve
+
+    return discharge_curve(dedup_visits(spark, base_dir))
+
+
+def hospital_adjusted_mortality(spark, base_dir):
+    """Each hospital's deaths against those expected from its mix of patients."""
+    from wardlens.operators.outcomes import adjusted_mortality
+
+    return adjusted_mortality(clean_visits(spark, base_dir))
+
+
+def treatment_comparison(spark, base_dir):
+    """Odds of success and survival of each condition's treatments, on like patients."""
+    from wardlens.operators import outcomes
+
+    return outcomes.treatment_comparison(clean_visits(spark, base_dir))
+
+
 def patient_episodes(spark, base_dir):
     """Care episodes of each patient: stays chained while gaps stay within 30 days."""
     from wardlens.operators.episodes import patient_episodes as episodes

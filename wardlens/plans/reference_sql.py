@@ -8,6 +8,8 @@ quantiles use quantile_cont, histogram bins count values between their
 edges, the kernel density sums over every value.
 """
 
+from wardlens.schema import RAW_COLUMNS
+
 # Month/day/year prefix of a date text.
 _MDY = r"^\s*(\d{1,2}/\d{1,2}/\d{4})"
 
@@ -390,6 +392,96 @@ FEED_ADMISSIONS_BY_HOSPITAL_DAY_SQL = (
 )
 
 # Reference SQL per job name.
+
+READMISSION_BY_PATIENT_HISTORY_SQL = f"""
+WITH v AS ({CLEAN_VISITS_SQL}), n AS (SELECT *, row_number() OVER () AS row FROM v),
+last AS (
+  SELECT s.row, max(e.discharge_date) AS d FROM n s JOIN n e
+    ON s.name = e.name AND s.gender = e.gender AND s.blood_type = e.blood_type AND e.date_of_admission < s.date_of_admission
+   AND e.discharge_date >= e.date_of_admission AND e.discharge_date <= s.date_of_admission
+  GROUP BY s.row)
+SELECT name, gender, blood_type, date_of_admission, discharge_date, hospital, medical_condition, readmission,
+       CAST(date_of_admission - d AS INTEGER) AS days_since_discharge,
+       CASE WHEN name IS NOT NULL AND gender IS NOT NULL AND blood_type IS NOT NULL AND date_of_admission IS NOT NULL
+            THEN coalesce(date_of_admission - d <= 30, false) END AS readmitted
+FROM n LEFT JOIN last USING (row)
+"""
+
+HOSPITAL_PATIENT_FLOW_SQL = f"""
+WITH v AS ({CLEAN_VISITS_SQL}), s AS (
+  SELECT DISTINCT name, gender, blood_type, date_of_admission AS a, discharge_date AS d, hospital FROM v
+  WHERE name IS NOT NULL AND gender IS NOT NULL AND blood_type IS NOT NULL AND date_of_admission IS NOT NULL AND hospital IS NOT NULL),
+m AS (
+  SELECT *, lead(a) OVER w AS next_a, lead(hospital) OVER w AS to_hospital FROM s
+  WINDOW w AS (PARTITION BY name, gender, blood_type ORDER BY a, d NULLS LAST, hospital))
+SELECT hospital AS from_hospital, to_hospital, count(*) AS moves, count(DISTINCT (name, gender, blood_type)) AS patients,
+       avg(next_a - d) AS mean_gap
+FROM m WHERE next_a - d BETWEEN 0 AND 30 GROUP BY ALL
+"""
+
+DISCHARGE_CURVE_BY_CONDITION_SQL = f"""
+WITH v AS (
+  SELECT medical_condition, {_date("date_of_admission")} AS a, {_date("discharge_date")} AS d, discharge_date IS NULL AS open
+  FROM ({DEDUP_VISITS_SQL}) WHERE medical_condition IS NOT NULL),
+s AS (
+  SELECT medical_condition, open, coalesce(d, (SELECT max(greatest(a, d)) FROM v WHERE a IS NOT NULL)) - a AS days
+  FROM v WHERE a IS NOT NULL AND (open OR d >= a)),
+e AS (SELECT medical_condition, days, count(*) AS discharged FROM s WHERE NOT open GROUP BY ALL),
+r AS (
+  SELECT e.medical_condition, e.days, count(*) AS at_risk, any_value(discharged) AS discharged
+  FROM e JOIN s ON e.medical_condition = s.medical_condition AND s.days >= e.days GROUP BY ALL)
+SELECT medical_condition, CAST(days AS INTEGER) AS days, at_risk, discharged,
+       (SELECT product(1 - q.discharged / q.at_risk) FROM r q WHERE q.medical_condition = r.medical_condition AND q.days <= r.days) AS still_in
+FROM r
+"""
+
+HOSPITAL_ADJUSTED_MORTALITY_SQL = f"""
+WITH v AS (
+  SELECT hospital, medical_condition, gender, floor(age / 10) AS band, coalesce(survived = 'No', false) AS died FROM ({CLEAN_VISITS_SQL})
+  WHERE medical_condition IS NOT NULL AND gender IS NOT NULL AND age IS NOT NULL),
+x AS (SELECT *, avg(died::INT) OVER (PARTITION BY medical_condition, gender, band) AS rate FROM v)
+SELECT hospital, count(*) AS admissions, count(*) FILTER (died) AS deaths, sum(rate) AS expected_deaths,
+       count(*) FILTER (died) / nullif(sum(rate), 0) AS ratio
+FROM x GROUP BY hospital
+"""
+
+TREATMENT_COMPARISON_SQL = f"""
+WITH v AS (
+  SELECT medical_condition, hospital, gender, floor(age / 10) AS band, treatment, coalesce(test_results = 'Normal', false)::INT AS ok,
+         coalesce(survived = 'Yes', false)::INT AS lived
+  FROM ({CLEAN_VISITS_SQL})
+  WHERE medical_condition IS NOT NULL AND hospital IS NOT NULL AND gender IS NOT NULL AND age IS NOT NULL AND treatment IS NOT NULL),
+c AS (SELECT medical_condition, hospital, gender, band, treatment, count(*) AS n, sum(ok) AS ok, sum(lived) AS lived FROM v GROUP BY ALL)
+SELECT a.medical_condition, a.treatment AS treatment_a, b.treatment AS treatment_b,
+       CAST(sum(a.n) AS BIGINT) AS visits_a, CAST(sum(b.n) AS BIGINT) AS visits_b,
+       sum(a.ok * (b.n - b.ok) / (a.n + b.n)) / nullif(sum(b.ok * (a.n - a.ok) / (a.n + b.n)), 0) AS success_ratio,
+       sum(a.lived * (b.n - b.lived) / (a.n + b.n)) / nullif(sum(b.lived * (a.n - a.lived) / (a.n + b.n)), 0) AS survival_ratio
+FROM c a JOIN c b ON a.medical_condition = b.medical_condition AND a.hospital = b.hospital AND a.gender = b.gender
+ AND a.band = b.band AND a.treatment < b.treatment
+GROUP BY ALL
+"""
+
+FEED_VISIT_HISTORY_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (message_id) * FROM admission_feed),
+o AS (
+  SELECT *, lag(message_id) OVER w IS NULL OR (event_type, {", ".join(RAW_COLUMNS)}) IS DISTINCT FROM
+            lag((event_type, {", ".join(RAW_COLUMNS)})) OVER w AS opens
+  FROM m WINDOW w AS (PARTITION BY source_system, visit_ref ORDER BY arrival_ts, message_id))
+SELECT source_system, visit_ref, CAST(row_number() OVER w AS INTEGER) AS version, arrival_ts AS valid_from,
+       lead(arrival_ts) OVER w AS valid_to, message_id, event_type, {", ".join(RAW_COLUMNS)}
+FROM o WHERE opens WINDOW w AS (PARTITION BY source_system, visit_ref ORDER BY arrival_ts, message_id)
+"""
+
+FEED_OVERDUE_DISCHARGES_SQL = f"""
+WITH v AS (
+  SELECT source_system, visit_ref, arg_max(struct_pack(h := hospital, a := date_of_admission, t := arrival_ts), (arrival_ts, message_id)) AS m
+  FROM admission_feed GROUP BY ALL HAVING bool_and(event_type = 'admitted')),
+o AS (
+  SELECT source_system, visit_ref, m.h AS hospital, coalesce({_date("m.a")}, CAST(m.t AS DATE)) AS open_since FROM v)
+SELECT *, CAST((SELECT CAST(max(arrival_ts) AS DATE) FROM admission_feed) - open_since AS INTEGER) AS days_open FROM o
+WHERE days_open > 90
+"""
+
 REFERENCE_SQL = {
     "clean_standard": CLEAN_STANDARD_SQL,
     "clean_signed": CLEAN_SIGNED_SQL,
@@ -455,4 +547,11 @@ REFERENCE_SQL = {
     "feed_daily_arrivals": FEED_DAILY_ARRIVALS_SQL,
     "feed_late_messages": FEED_LATE_MESSAGES_SQL,
     "feed_admissions_by_hospital_day": FEED_ADMISSIONS_BY_HOSPITAL_DAY_SQL,
+    "readmission_by_patient_history": READMISSION_BY_PATIENT_HISTORY_SQL,
+    "hospital_patient_flow": HOSPITAL_PATIENT_FLOW_SQL,
+    "discharge_curve_by_condition": DISCHARGE_CURVE_BY_CONDITION_SQL,
+    "hospital_adjusted_mortality": HOSPITAL_ADJUSTED_MORTALITY_SQL,
+    "treatment_comparison": TREATMENT_COMPARISON_SQL,
+    "feed_visit_history": FEED_VISIT_HISTORY_SQL,
+    "feed_overdue_discharges": FEED_OVERDUE_DISCHARGES_SQL,
 }
