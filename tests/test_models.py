@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from wardlens.operators.episodes import patient_episodes
-from wardlens.operators.models import readmission_logistic, stay_regression
+from wardlens.operators.models import fit_readmission, monthly_quality, readmission_logistic, stay_regression
 from wardlens.plans import jobs
 
 
@@ -82,3 +82,23 @@ def test_logistic_matches_newton(spark, data_dir):
     want = dict(zip(["intercept"] + feats, b))
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-6, (k, got[k], v)
+
+
+def test_monthly_quality_matches_all_pairs(spark):
+    day = dt.date(2022, 3, 9)
+    rows = [(day, y, s) for y, s in [("Yes", 0.9), ("No", 0.9), ("Yes", 0.2), ("No", 0.1), ("No", 0.2), ("Yes", 0.7)]] + [(dt.date(2022, 4, 1), "No", 0.5)]
+    got = {r.month: r for r in monthly_quality(spark.createDataFrame(rows, "date_of_admission date, readmission string, score double")).collect()}
+    yes, no = ([s for d, y, s in rows if d == day and y == outcome] for outcome in ("Yes", "No"))
+    march = got[dt.date(2022, 3, 1)]
+    assert np.isclose(march.auc, np.mean([(a > b) + (a == b) / 2 for a in yes for b in no]))
+    assert np.isclose(march.log_loss, -np.mean([*np.log(yes), *np.log(1 - np.array(no))]))
+    assert (march.n, march.observed_rate) == (6, 0.5) and np.isclose(march.predicted_rate, 0.5)
+    assert got[dt.date(2022, 4, 1)].auc is None
+
+
+def test_scores_of_unknown_categories_count_as_null(spark):
+    rows = [("Yes", 40, "A"), ("No", 50, "B"), ("Yes", 60, "B"), ("No", 20, None)]
+    model = fit_readmission(spark.createDataFrame(rows, "readmission string, age int, gender string"), ["gender"])
+    scores = spark.createDataFrame([(30, None), (30, "A"), (30, "new"), (30, "B")], "age int, gender string").select(model.score()).collect()
+    assert scores[0] == scores[1] == scores[2] != scores[3]
+    assert fit_readmission(spark.createDataFrame(rows[::2], "readmission string, age int, gender string"), ["gender"]) is None

@@ -26,7 +26,7 @@ from wardlens.operators.quantiles import approx_quantiles, exact_quantiles
 from wardlens.plans import reports
 from wardlens.plans.cleaning import RECENT_CUTOFF, admitted_since as _since, clean
 from wardlens.plans.workspace import work_path
-from wardlens.schema import FACETS, HOSPITAL_TREATMENT_FACETS, OUTCOME_FACETS
+from wardlens.schema import FACETS, FEED_COLUMNS, HOSPITAL_TREATMENT_FACETS, OUTCOME_FACETS
 from wardlens.sources.snapshot import cached_table, input_fingerprint, progress_folder
 from wardlens.sources.tables import read_admissions, read_selections, table_path
 
@@ -414,6 +414,18 @@ def csv_intake(spark, base_dir):
     return ingest(_intake_lines(spark, base_dir), target)["admissions"]
 
 
+def delivered_admissions_report(spark, base_dir):
+    """Monthly figures per condition, from the delivered CSV files.
+
+    Takes in files that are new and rewrites only the months that they touch.
+    """
+    from wardlens.plans import deliveries
+
+    target = progress_folder(spark, "deliveries", table_path(base_dir, "intake_lines"))
+    deliveries.take_in(_intake_lines(spark, base_dir), target)
+    return deliveries.monthly_report(deliveries.delivered_visits(spark, target))
+
+
 def csv_scan(spark, base_dir):
     """Every line of the delivered CSV files as typed columns, found by header name."""
     from wardlens.sources.intake import scan_lines
@@ -468,12 +480,8 @@ def feed_ingest_dedup(spark, base_dir):
 
 
 def feed_visit_upsert(spark, base_dir):
-    """The latest message of every visit, kept by a streaming upsert."""
-    from wardlens.streaming import feed
-
-    root = _feed_root(spark, base_dir)
-    feed.upsert_visits(_feed_stream(spark, base_dir), root)
-    return feed.visit_state(spark, root)
+    """The latest message of every visit, from the visit table that messages are merged into."""
+    return _visit_messages(spark, base_dir).where("latest").select(FEED_COLUMNS)
 
 
 def feed_condition_metrics(spark, base_dir):
@@ -609,6 +617,21 @@ def readmission_logistic_model(spark, base_dir):
     return readmission_logistic(clean_visits(spark, base_dir))
 
 
+def readmission_model_by_month(spark, base_dir):
+    """How well a readmission model fitted on admissions before 2022 predicts each later month.
+
+    The later admissions are stored with their scores, as readmission_scores among the reports.
+    """
+    from wardlens.operators import models
+
+    visits = models.training_rows(stored_clean(spark, base_dir, "visits"))
+    model = models.fit_readmission(visits.where(F.col("date_of_admission") < F.lit(RECENT_CUTOFF)))
+    score = F.lit(None).cast("double") if model is None else model.score()
+    path = work_path(spark, "reports", "readmission_scores", input_fingerprint(spark, table_path(base_dir, "admissions")))
+    _since(visits, RECENT_CUTOFF).withColumn("score", score).where("score is not null").write.mode("overwrite").parquet(path)
+    return models.monthly_quality(spark.read.parquet(path))
+
+
 def stay_regression_by_condition(spark, base_dir):
     """Least-squares line of stay on age per known condition."""
     from wardlens.operators.models import stay_regression

@@ -119,11 +119,6 @@ def upsert_visits(stream: DataFrame, root: str) -> None:
     _run(latest.writeStream.outputMode("update").foreachBatch(write_changes), f"{root}/checkpoints/visits")
 
 
-def visit_state(spark: SparkSession, root: str) -> DataFrame:
-    """The current latest message of every visit."""
-    return _latest(spark.read.parquet(f"{root}/visit_changes").drop("batch_id"))
-
-
 def condition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per condition: visits, discharged, deaths and readmissions of current states."""
     d = spark.read.parquet(f"{root}/condition_deltas")
