@@ -10,10 +10,12 @@ documents already known to be in one group are not compared again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,11 @@ MOST_MATCHES = 4
 COMPARE_COST = 20.0
 #: Shingle counts are kept in 2**SLOT_BITS slots, in CHUNKS parts that are added up apart from each other.
 SLOT_BITS, CHUNKS = 18, 64
-#: Bits of the bitmap that stands for a set of shingles when two sets are first compared.
-BITMAP_BITS = 2048
+#: Bits of the bitmap that stands for a set of shingles when two sets are first compared, and longs of the coarser one
+#: that rules out pairs while documents with a common shingle are joined.
+BITMAP_BITS, SKETCH_LONGS = 2048, 8
+#: Groups in which the counts of input partitions are added up first.
+PARTS = 1024
 
 
 def shingle_counts(docs: DataFrame, text_col: str = "text", words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -39,14 +44,18 @@ def shingle_counts(docs: DataFrame, text_col: str = "text", words: int = SHINGLE
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(seen, (shingles(text, words) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), 1)
-        yield pd.DataFrame({"chunk": range(CHUNKS), "seen": [c.tobytes() for c in np.split(seen, CHUNKS)]})
-
-    def add(chunk: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in chunk["seen"])
-        return pd.DataFrame({"chunk": chunk["chunk"][:1], "seen": [total.tobytes()]})
-
-    form = "chunk int, seen binary"
-    parts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, form).groupBy("chunk").applyInPandas(add, form).collect()
+        part = TaskContext.get().partitionId() % PARTS
+        yield pd.DataFrame({"chunk": range(CHUNKS), "part": part, "seen": [c.tobytes() for c in np.split(seen, CHUNKS)]})
+
+    def add_up(chunk: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros((1 << SLOT_BITS) // CHUNKS, np.int64)
+        for c in chunk["seen"]:
+            total += np.frombuffer(c, np.int64)
+        return chunk[:1].assign(seen=[total.tobytes()])
+
+    form = "chunk int, part int, seen binary"
+    parts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, form)
+    parts = parts.groupBy("chunk", "part").applyInPandas(add_up, form).groupBy("chunk").applyInPandas(add_up, form).collect()
     found = {r["chunk"]: np.frombuffer(r["seen"], np.int64) for r in parts}
     return np.concatenate([found.get(k, np.zeros((1 << SLOT_BITS) // CHUNKS, np.int64)) for k in range(CHUNKS)])
 
@@ -68,11 +77,20 @@ def prefix(found: np.ndarray, counts: np.ndarray, crowd: float, similar: int = S
     return found[order[: lengths[matches - 1]]], matches
 
 
-def bitmap(found: np.ndarray) -> bytes:
-    """One bit for each slot that some shingle of a set falls in."""
-    seen = np.zeros(BITMAP_BITS, bool)
-    seen[(found % np.uint64(BITMAP_BITS)).astype(np.int64)] = True
-    return np.packbits(seen).tobytes()
+def bitmap(found: np.ndarray, bits: int = BITMAP_BITS) -> np.ndarray:
+    """One bit for each slot that some shingle of a set falls in, as bytes."""
+    seen = np.zeros(bits, bool)
+    seen[(found % np.uint64(bits)).astype(np.int64)] = True
+    return np.packbits(seen)
+
+
+def may_share_enough(similar: int) -> Column:
+    """Whether the sketches of documents _a and _b leave room for enough common shingles; no similar pair is lost.
+
+    A bit that only one of them has stands for at least one shingle that the other lacks.
+    """
+    apart = reduce(add, (F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_LONGS)))
+    return (100 + similar) * apart <= (100 - similar) * (F.col("n_a") + F.col("n_b"))
 
 
 def may_be_similar(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
@@ -95,7 +113,7 @@ def may_be_similar(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame
 
 
 def signatures(docs: DataFrame, counts: np.ndarray, id_col: str, text_col: str, words: int, similar: int) -> DataFrame:
-    """(id, n_shingles, set_a, set_b, matches, prefix, bits): set_a and set_b are equal for equal sets of shingles."""
+    """(id, n_shingles, set_a, set_b, matches, prefix, bits, sketch): set_a and set_b are equal for equal sets of shingles."""
     held = docs.sparkSession.sparkContext.broadcast(counts)
     crowd = float(counts.mean() + 4 * np.sqrt(counts.mean()))
 
@@ -106,13 +124,12 @@ def signatures(docs: DataFrame, counts: np.ndarray, id_col: str, text_col: str,
                 s = shingles(text, words)
                 chosen, matches = prefix(s, held.value, crowd, similar)
                 total = int((s * (s >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64)), int(s.sum(dtype=np.uint64))
-                rows.append((len(s), *(t - (1 << 64) if t >> 63 else t for t in total), matches, chosen.view(np.int64), bitmap(s)))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "matches", "prefix", "bits"], index=batch.index).assign(id=batch["id"])[
-                ["id", "n_shingles", "set_a", "set_b", "matches", "prefix", "bits"]
-            ]
+                rows.append((len(s), *(t - (1 << 64) if t >> 63 else t for t in total), matches, chosen.view(np.int64), bitmap(s).tobytes(), bitmap(s, 64 * SKETCH_LONGS).view(np.int64)))
+            names = ["n_shingles", "set_a", "set_b", "matches", "prefix", "bits", "sketch"]
+            yield pd.DataFrame(rows, columns=names, index=batch.index).assign(id=batch["id"])[["id", *names]]
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(sign, "id long, n_shingles long, set_a long, set_b long, matches int, prefix array<long>, bits binary")
+    return rows.mapInPandas(sign, "id long, n_shingles long, set_a long, set_b long, matches int, prefix array<long>, bits binary, sketch array<long>")
 
 
 def among(ids: DataFrame, column: Column) -> tuple[DataFrame, Column, Column]:
@@ -208,10 +225,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     group = components(links)
     placed = shared.drop("low").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
-    placed = stored(placed.join(mixed, "token"))
-    side = lambda name: placed.select("token", F.col("id").alias("id" + name), F.col("component").alias("component" + name))
+    sketches = unique.select("id", F.col("n_shingles").alias("n"), "sketch")
+    placed = stored(placed.join(mixed, "token").join(sketches, "id"))
+    side = lambda name: placed.select("token", *(F.col(c).alias(c + name) for c in ("id", "component", "n", "sketch")))
     rest = (
-        side("_a").join(side("_b"), "token").where("id_a < id_b and component_a <> component_b")
+        side("_a").join(side("_b"), "token").where("id_a < id_b and component_a <> component_b").where(may_share_enough(similar))
         .groupBy("id_a", "id_b").count()
         .join(of("_a"), "id_a").join(of("_b"), "id_b")
         .where(F.col("count") >= least_shared(similar))
