@@ -3,6 +3,7 @@
 import base64
 import gzip
 import itertools
+import resource
 import os
 import textwrap
 import zlib
@@ -145,3 +146,26 @@ def test_token_files_of_odd_rows(spark, odd, empty, tmp_path):
         rows = token_files.token_digests(spark, str(tmp_path / name)).orderBy("start").collect()
         assert len(rows) == docs.count()
         assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in itertools.pairwise(rows))
+
+
+def test_secrets_in_much_unpacked_text():
+    secret = "password=hunter2hunter2"  # made up for the test
+    big = b"plain text " * 20_000_000 + secret.encode()
+    packed = base64.b64encode(zlib.compress(big, 9)).decode()
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    del big
+    assert secrets.scan(f"see {packed} end") == [("assign", 4, 4 + len(packed))]
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 150_000  # KB
+
+
+def test_items_of_a_word_or_in_unspaced_scripts(spark):
+    passage = "今天的天气非常好我们一起去公园散步然后回家吃晚饭"
+    docs = spark.createDataFrame([(1, "We flew to Paris in spring"), (2, f"他说{passage}。"), (3, "今天很好")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "Paris"), (8, passage), (9, "今天")], "item_id long, text string")
+    assert [tuple(r)[:2] for r in decontamination.contaminated(docs, bench).collect()] == [(2, 8)]
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, t, l) for i, (t, l) in enumerate([("one two", "en"), ("un deux", "fr")] * 5 + [("½ ² 3", None)])], "doc_id long, text string, lang string")
+    said = docs.select("doc_id", language.identify(docs, language.fit(docs, F.lit(True))).alias("s")).collect()
+    assert {r["doc_id"] for r in said if r["s"]["lang_pred"] == "und"} == {10}

@@ -8,6 +8,7 @@ around the hit are then compared one by one, tolerating substitutions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from wardlens.llm.corpus import mixed, word_hashes
 SEEDS = ("11111111", "1110110111", "11011000110111", "1010110011101")
 #: Equal words that an overlap needs; an item with fewer words needs all of them.
 LEAST_WORDS = 12
+#: Items of fewer words, such as a single name, stand in many texts by chance and aren't searched for.
+LEAST_ITEM_WORDS = 4
 #: Equal words that make up for one replaced word when an overlap is extended.
 SUBSTITUTION_COST = 3
 #: Benchmark words that are held in memory at a time. More are searched for in further blocks.
@@ -28,9 +31,21 @@ BLOCK_WORDS = 2_000_000
 _plain = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 
 
+#: Characters of scripts that don't part words: Chinese and Japanese, Thai, Lao, Burmese and Khmer.
+_unspaced = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
 def tokens(text: str | None) -> np.ndarray:
-    """Hashes of a text's words, without case and ASCII punctuation."""
-    return word_hashes((text or "").encode("utf-8", "replace").translate(_plain))
+    """Hashes of a text's words, without case and ASCII punctuation. Where a script doesn't part words, each character is one."""
+    text = text or ""
+    if not text.isascii():
+        text = _unspaced.sub(r" \g<0> ", text)
+    return word_hashes(text.encode("utf-8", "replace").translate(_plain))
+
+
+def tells_enough(text: str) -> bool:
+    """Whether a benchmark item is long enough to be searched for; two characters without spaces count as a word."""
+    return len(tokens(text)) - len(_unspaced.findall(text)) / 2 >= LEAST_ITEM_WORDS
 
 
 def seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
@@ -99,7 +114,8 @@ class Items:
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """(id_col, item_col, equal_words, first_word, end_word) of every benchmark item that a document holds enough of.
 
-    Clean documents have no row; nor have null texts. Items of fewer than LEAST_WORDS words must be there whole.
+    Clean documents have no row; nor have null texts. Items of fewer than LEAST_WORDS words must be there whole, and
+    those of fewer than LEAST_ITEM_WORDS words are left out.
     All documents are read once for each block of BLOCK_WORDS benchmark words.
     """
     spark = docs.sparkSession
@@ -111,6 +127,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = None
     for b in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).orderBy("item", "text").toPandas()
+        block = block[block["text"].map(tells_enough).astype(bool)]
         held = spark.sparkContext.broadcast(Items(block["item"].tolist(), [tokens(t) for t in block["text"]]))
 
         def search(batches: Iterator[pd.DataFrame], held=held) -> Iterator[pd.DataFrame]:

@@ -8,7 +8,6 @@ sample. Texts whose two best codewords cost nearly the same are ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ CLEAN_SHARE = 0.999
 #: Gap between the two lowest mean losses under which a text is ambiguous.
 AMBIGUOUS_GAP = 0.02
 
-_letter = re.compile(r"[^\W\d_]")
 _words_only = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
@@ -126,7 +124,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
         fitted = held.value
         for texts in batches:
             out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": True, "loss": np.nan}, index=range(len(texts)))
-            known = [i for i, t in enumerate(texts) if t and _letter.search(t)] if fitted else []
+            known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if fitted else []
             for start in range(0, len(known), 256):
                 part = known[start : start + 256]
                 lang, score, ambiguous, loss = fitted.predict(np.stack([features(texts.iloc[i]) for i in part]))

@@ -15,7 +15,8 @@ import hashlib
 import re
 import sys
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from itertools import chain, islice
 
 import pandas as pd
@@ -36,10 +37,13 @@ _control = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]")
 _standard = str.maketrans("-_", "+/")
 #: Bytes of text that uncompressed base64 must hold; fewer can be valid by chance.
 LEAST_BYTES = 12
+#: Compressed data is unpacked and scanned in pieces of about this size. They overlap, so that no secret is cut.
+PIECE_CHARACTERS, OVERLAP = 1 << 20, 1 << 12
 
 Span = tuple[int, int]
-#: A piece of a layer to replace: its span, the decoded text, and the part of the span behind each decoded character.
-Piece = tuple[int, int, str, list[Span]]
+#: A piece of a layer to replace: its span, the decoded text, the part of the span behind each decoded character, and
+#: further text from the same span, if it is too much to hold at once.
+Piece = tuple[int, int, str, list[Span], Iterable[tuple[str, int]]]
 
 
 def find(text: str) -> Iterator[tuple[str, int, int]]:
@@ -68,30 +72,46 @@ def from_percent(text: str) -> Iterator[Piece]:
             decoded = bytes.fromhex(m[0].replace("%", "")).decode()
         except UnicodeDecodeError:
             continue
-        yield m.start(), m.end(), decoded, _spread(decoded, m.start(), lambda b: 3 * b)
+        yield m.start(), m.end(), decoded, _spread(decoded, m.start(), lambda b: 3 * b), ()
 
 
 def from_escapes(text: str) -> Iterator[Piece]:
     for m in _escape.finditer(text) if "\\" in text else ():
         c = chr(int(m[1] or m[2], 16))
         if not "\ud800" <= c <= "\udfff":
-            yield m.start(), m.end(), c, [m.span()]
+            yield m.start(), m.end(), c, [m.span()], ()
 
 
 def _packed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0)
 
 
-def _inflated(data: bytes) -> tuple[bytes, int]:
-    """What compressed data holds up to its end or first error, and how many bytes of data that took."""
-    stream, parts, used = zlib.decompressobj(47), [], 0
-    try:
-        while used < len(data) and not stream.eof:
-            parts.append(stream.decompress(data[used : used + 4096]))
-            used = min(used + 4096, len(data)) - len(stream.unused_data)
-    except zlib.error:
-        pass
-    return b"".join(parts), used
+def _inflated(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """What compressed data holds up to its end or first error, bit by bit, and how many bytes of data that took so far."""
+    stream = zlib.decompressobj(47)
+    with suppress(zlib.error):
+        for at in range(0, len(data), 4096):
+            left = data[at : at + 4096]
+            while left and not stream.eof:
+                plain, left = stream.decompress(left, PIECE_CHARACTERS), stream.unconsumed_tail
+                yield plain, min(at + 4096, len(data)) - len(left) - len(stream.unused_data)
+
+
+def _unpacked(data: bytes) -> Iterator[tuple[str, int]]:
+    """The text that compressed data begins with, in pieces that overlap, and how many bytes of data each needed."""
+    held, tail, used = b"", "", 0
+    for plain, used in _inflated(data):
+        held += plain
+        if len(held) >= PIECE_CHARACTERS:
+            text = _leading_text(held)
+            if not text:
+                return
+            yield tail + text, used
+            held, tail = held[len(text.encode()) :], text[-OVERLAP:]
+            if len(held) > 3:  # not the beginning of a character
+                return
+    if text := _leading_text(held):
+        yield tail + text, used
 
 
 def _leading_text(data: bytes) -> str:
@@ -129,10 +149,12 @@ def _unwrapped(text: str, start: int, end: int) -> Piece | None:
             if more:
                 size = sys.maxsize
                 continue
-            plain, used = _inflated(data)
-            if decoded := _leading_text(plain):
+            decoded, used = next(_unpacked(data), ("", 0))
+            if decoded:
+                further = len(decoded) + OVERLAP >= PIECE_CHARACTERS // 4
+                used = max(n for _, n in _inflated(data)) if further else used
                 stop = _padding.match(text, places[min(-(-used * 4 // 3), len(places)) - 1] + 1).end()
-                return start, stop, decoded, [(start, stop)] * len(decoded)
+                return start, stop, decoded, [(start, stop)] * len(decoded), islice(_unpacked(data), 1, None) if further else ()
         decoded = _leading_text(data)
         used = len(decoded.encode())
         if not more or used < len(data) - 3:
@@ -142,7 +164,7 @@ def _unwrapped(text: str, start: int, end: int) -> Piece | None:
         return None
     ends = [*(p - start for p in places[: -(-used * 4 // 3)]), places[-(-used * 4 // 3) - 1] + 1 - start]
     stop = _padding.match(text, start + ends[-1]).end()
-    return start, stop, decoded, _spread(decoded, start, lambda b: ends[min(-(-b * 4 // 3), len(ends) - 1)])
+    return start, stop, decoded, _spread(decoded, start, lambda b: ends[min(-(-b * 4 // 3), len(ends) - 1)]), ()
 
 
 def from_base64(text: str) -> Iterator[Piece]:
@@ -163,16 +185,29 @@ def from_base64(text: str) -> Iterator[Piece]:
 DECODERS = (from_percent, from_escapes, from_base64)
 
 
+def _placed(further: Iterable[tuple[str, int]], whole: Span) -> Iterator[tuple[str, list[Span]]]:
+    """Layers of further text, all of whose characters came from one span."""
+    for text, _ in further:
+        yield text, [whole] * len(text)
+
+
 def scan(text: str | None) -> list[tuple[str, int, int]]:
     """All (kind, start, end) in the original text, in order of start and kind; null counts as empty.
 
     Secrets of inner layers have the span of the encoded characters that they came from.
     """
     found: set[tuple[str, int, int]] = set()
-    work: list[tuple[str, list[Span] | None]] = [(text or "", None)]
-    seen = {hashlib.sha256(work[0][0].encode("utf-8", "replace")).digest()}
+    seen: set[bytes] = set()
+    work: list[Iterator[tuple[str, list[Span] | None]]] = [iter([(text or "", None)])]
     while work:
-        layer, origin = work.pop()
+        layer, origin = next(work[-1], (None, None))
+        if layer is None:
+            work.pop()
+            continue
+        mark = hashlib.sha256(layer.encode("utf-8", "replace")).digest()
+        if mark in seen:
+            continue
+        seen.add(mark)
         for kind, start, end in find(layer):
             found.add((kind, start, end) if origin is None else (kind, min(s for s, _ in origin[start:end]), max(e for _, e in origin[start:end])))
         for decoder in DECODERS:
@@ -181,16 +216,15 @@ def scan(text: str | None) -> list[tuple[str, int, int]]:
                 continue
             source = origin or [(i, i + 1) for i in range(len(layer))]
             parts, spans, last = [], [], 0
-            for start, end, decoded, inner in pieces:
+            for start, end, decoded, inner, further in pieces:
+                whole = source[start][0], source[end - 1][1]
                 parts += layer[last:start], decoded
                 spans += source[last:start]
                 spans += [(source[s][0], source[min(e, len(source)) - 1][1]) for s, e in inner]
                 last = end
-            inner_layer = "".join(parts) + layer[last:]
-            mark = hashlib.sha256(inner_layer.encode("utf-8", "replace")).digest()
-            if mark not in seen:
-                seen.add(mark)
-                work.append((inner_layer, spans + source[last:]))
+                if further:
+                    work.append(_placed(further, whole))
+            work.append(iter([("".join(parts) + layer[last:], spans + source[last:])]))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 
