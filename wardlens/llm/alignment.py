@@ -23,8 +23,9 @@ from tokenizers import Tokenizer
 from wardlens.llm.chunk_table import ChunkTable, piece_processor, piece_table
 from wardlens.llm.pieces import held_model
 
-#: Texts that a worker returns at a time.
-BLOCK_TEXTS = 256
+#: Words that each tokenizer's table remembers, and texts that a worker returns at a time.
+MOST_WORDS, BLOCK_TEXTS = 150_000, 128
+_plain_word = re.compile(" ([A-Za-z]+)")
 #: No byte-level token reaches from a character over a single space to the next one.
 _between_words = re.compile(r"(?<=\S)(?= \S)")
 _byte_piece = re.compile("<0x([0-9A-F]{2})>")
@@ -49,8 +50,17 @@ class Aligner:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         first, pieces, letters = Tokenizer.from_str(definition), piece_processor(model), byte_letters()
         first.encode_special_tokens = True
-        encode = lambda chunks: [e.ids for e in first.encode_batch_fast(chunks, add_special_tokens=False)]
+        whole = lambda chunks: [e.ids for e in first.encode_batch_fast(chunks, add_special_tokens=False)]
+        space, tokenize = next(c for c, b in letters.items() if b == 32), first.model.tokenize
+
+        def encode(chunks: list[str]) -> list[list[int]]:
+            """Words of plain letters are one piece to a byte-level tokenizer, so its model takes them directly."""
+            plain = [*map(_plain_word.fullmatch, chunks)]
+            others = iter(whole([c for c, m in zip(chunks, plain, strict=True) if not m]))
+            return [[t.id for t in tokenize(space + m[1])] if m else next(others) for m in plain]
+
         self.first, self.second = ChunkTable(lambda text: _between_words.split(f" {text}"), encode), piece_table(model)
+        self.first.most = self.second.most = MOST_WORDS
         names = map(first.id_to_token, range(first.get_vocab_size()))
         self.bytes_a = [bytes(letters[c] for c in n) if n and letters.keys() >= set(n) else (n or "").encode() for n in names]
         names = map(pieces.id_to_piece, range(pieces.get_piece_size()))

@@ -26,7 +26,7 @@ class ChunkTable:
     """Distinct chunks with their token ids, which lie one after another in one array."""
 
     def __init__(self, cut: Callable[[str], list], encode: Callable[[list], list[list[int]]]):
-        self.cut, self.encode = cut, encode
+        self.cut, self.encode, self.most = cut, encode, MOST_CHUNKS
         self.clear()
 
     def clear(self) -> None:
@@ -36,7 +36,7 @@ class ChunkTable:
     def forget(self) -> None:
         """Keep the chunks of several blocks, or none if those alone fill half the table."""
         kept = np.flatnonzero(self.uses > 1)
-        if not 0 < len(kept) <= MOST_CHUNKS // 2:
+        if not 0 < len(kept) <= self.most // 2:
             return self.clear()
         names = np.fromiter(self.slots, object, len(self.slots))[kept]
         size = self.ends[kept + 1] - self.ends[kept]
@@ -47,7 +47,7 @@ class ChunkTable:
     def learn(self, chunks: list) -> None:
         """Encode the chunks that the table lacks."""
         distinct = set(chunks)
-        if self.slots and len(self.slots) + len(distinct) > MOST_CHUNKS:
+        if self.slots and len(self.slots) + len(distinct) > self.most:
             self.forget()
         if new := list(distinct.difference(self.slots)):
             found = self.encode(new)
