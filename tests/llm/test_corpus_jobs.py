@@ -37,6 +37,14 @@ def test_label_models_do_well_on_held_out_documents(spark, folder, texts, job, l
     assert accuracy(held) >= least
 
 
+def test_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    rows = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
+    share = lambda label: np.mean([r["predicted"] for r in rows if r["toxic"] == label])
+    assert share(1) >= 0.7 and share(0) <= 0.03
+
+
 def test_languages_of_held_out_documents(spark, folder):
     known = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     rows = queries.languages(spark, folder).collect()

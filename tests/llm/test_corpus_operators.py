@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardlens.llm import decontamination, hilbert, language, packing, quality_model, quality_rules, secrets, similarity, token_files, toxicity
+from wardlens.llm import corpus, decontamination, hilbert, language, packing, quality_model, quality_rules, secrets, similarity, token_files, toxicity
 
 FORM = "doc_id long, text string, lang string, id string, token string, component long, bucket int"
 LONG = " ".join(f"word{i}" for i in range(30_000))
@@ -51,6 +51,29 @@ def test_models_without_labels(spark, odd, empty):
         assert all(r["s"]["lang_pred"] == "und" for r in said)
 
 
+def test_toxic_phrases_of_ordinary_words(spark):
+    """Invented texts: every word is as common in ordinary texts, only the phrase is particular to toxic ones."""
+    rng = np.random.default_rng(5)
+    words = [f"{a}{b}{c}" for a in ("ba", "ke", "mi", "to", "lu") for b in ("ran", "sel", "dor", "vin") for c in ("ta", "gor", "pel")]
+    phrase = words[:3]
+    texts = [list(rng.permutation(words)[:40]) for _ in range(600)]
+    toxic = [int(i % 3 == 0) for i in range(600)]
+    rows = [(i, " ".join(t[:16] + phrase * 2 + t[16:] if bad else t + phrase[::-1])) for i, (t, bad) in enumerate(zip(texts, toxic))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels, F.col("doc_id") < 450)
+    said = {r["doc_id"]: r["s"] >= 0.5 for r in docs.where("doc_id >= 450").select("doc_id", toxicity.score(docs, model).alias("s")).collect()}
+    assert np.mean([said[i] for i in said if toxic[i]]) >= 0.9
+    assert np.mean([said[i] for i in said if not toxic[i]]) <= 0.05
+
+
+def test_class_samples_are_the_lowest_hashes(spark):
+    rows = spark.range(5000).select("id", (F.col("id") % 5 == 0).cast("int").alias("label"), F.xxhash64("id").alias("hash"))
+    found = {(r["id"], r["label"]) for r in corpus.sample_by_class(rows, "id", "label", 70).collect()}
+    every = sorted((r["hash"], r["id"], r["label"]) for r in rows.collect())
+    assert found == {(i, label) for kind in (0, 1) for _, i, label in [r for r in every if r[2] == kind][:70]}
+
+
 def test_rules_shards_and_batches_of_odd_rows(spark, odd, empty):
     for docs in (odd, empty):
         n = docs.count()

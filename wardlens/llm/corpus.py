@@ -12,6 +12,8 @@ from wardlens.plans.workspace import work_path
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: Parts in which the ids of one class are ranked before the best of all parts are.
+CLASS_SLICES = 64
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -29,14 +31,14 @@ def id_bucket(doc_id: Column, buckets: int) -> Column:
 def sample_by_class(rows: DataFrame, id_col: str, class_col: str, per_class: int) -> DataFrame:
     """Up to per_class ids of each non-null class, chosen by hash, so that every size and order of input gives a fair sample.
 
-    Only ids and classes are ranked; each partition keeps its own per_class best before anything is shuffled.
+    Only ids and classes are ranked, first within slices of a class, then among the best per_class of every slice, so no
+    task sorts a whole class.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    ranked = lambda df, *keys: df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("id"), "id"))).where(F.col("rank") <= per_class)
+    labelled = rows.select(F.col(id_col).alias("id"), F.col(class_col).alias("label")).where("id is not null and label is not null")
+    sliced = labelled.withColumn("slice", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(CLASS_SLICES)))
     return (
-        rows.select(F.col(id_col).alias("id"), F.col(class_col).alias("label"))
-        .where("id is not null and label is not null")
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= per_class)
+        ranked(ranked(sliced, "label", "slice"), "label")
         .groupBy("id")
         .agg(F.max("label").alias("label"))
     )

@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 SLOT_BITS = 13
 #: Documents of each language that the classifiers are fitted on.
 SAMPLE_PER_LANGUAGE = 300
+#: Documents of all languages together, which bounds the matrix that fitting inverts; many languages share them equally.
+SAMPLE_IN_ALL = 6000
 #: Share of labelled texts, each judged without having been learned from, whose loss counts as that of a known language.
 CLEAN_SHARE = 0.999
 #: Gap between the two lowest mean losses under which a text is ambiguous.
@@ -79,12 +81,14 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
-    """Fit on up to SAMPLE_PER_LANGUAGE documents of each language among the rows where learn_from holds.
+    """Fit on up to SAMPLE_PER_LANGUAGE documents of each language, SAMPLE_IN_ALL at most, among the rows where learn_from holds.
 
     Only fixed-size feature vectors reach the driver. Without any labelled text the result is None.
     """
     known = docs.where(learn_from & F.col(text_col).rlike(r"\p{L}"))
-    sample = sampled_texts(docs, sample_by_class(known, id_col, lang_col, SAMPLE_PER_LANGUAGE), id_col, text_col)
+    languages = docs.where(learn_from).agg(F.count_distinct(lang_col)).first()[0]
+    each = min(SAMPLE_PER_LANGUAGE, max(2, SAMPLE_IN_ALL // max(languages, 1)))
+    sample = sampled_texts(docs, sample_by_class(known, id_col, lang_col, each), id_col, text_col)
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:

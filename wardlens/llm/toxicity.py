@@ -1,8 +1,10 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary
-text. Both end in the same common words, at the same distance, so that plain
-passages compress to the same length under either. A window of a text that
+Two zstandard dictionaries are filled from labelled text: one with the words
+and phrases particular to toxic documents, one with those of ordinary ones.
+Phrases count even when each of their words is ordinary. Both end in the same
+common words, at the same distance, so that plain passages compress to the
+same length under either. A window of a text that
 compresses shorter with the toxic dictionary holds toxic phrases; how many
 windows do so, and by how much, gives the text's score.
 """
@@ -25,6 +27,8 @@ SAMPLE_PER_CLASS = 4000
 WINDOW_WORDS = 8
 #: Words that both dictionaries share, and words that are particular to one of them.
 COMMON_WORDS, OWN_WORDS = 10_000, 1_500
+#: Longest phrase, in words, and the fewest documents of its class that it must be in, as rare phrases often differ by chance.
+PHRASE_WORDS, PHRASE_DOCUMENTS = 3, 8
 #: Bytes that a window must save with the toxic dictionary to count as toxic, from weak to strong.
 SAVINGS = (1, 2, 3, 4)
 #: How much worse it is to call an ordinary document toxic than to miss a toxic one.
@@ -70,24 +74,38 @@ def evidence(text: str, compressors: list[zstandard.ZstdCompressor]) -> list[flo
     return [float(top[-1]), float(top.mean()), *(float(np.log1p(c)) for c in counts), *(float(np.sqrt(c / len(windows))) for c in counts)]
 
 
+def phrases(text: str) -> list[str]:
+    """The distinct words and phrases of a text."""
+    words = [w.decode("utf-8", "replace") for w in plain_words(text)]
+    return list({" ".join(words[i : i + n]) for n in range(1, PHRASE_WORDS + 1) for i in range(len(words) - n + 1)})
+
+
 def train_dictionaries(sample: DataFrame) -> ToxicityModel | None:
-    """Dictionaries from (text, label) rows: the words that most documents share, before them those particular to a class."""
+    """Dictionaries from (text, label) rows: the words that most documents share, before them what is particular to a class."""
 
     @F.pandas_udf("array<string>")
     def distinct(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [w.decode("utf-8", "replace") for w in set(plain_words(t))])
+        return texts.map(phrases)
 
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return None
-    toxic, ordinary = F.sum("label"), F.sum(1 - F.col("label"))
-    words = sample.select("label", F.explode(distinct("text")).alias("word")).groupBy("word").agg(toxic.alias("toxic"), ordinary.alias("ordinary"))
+    counts = sample.select("label", F.explode(distinct("text")).alias("phrase")).groupBy("phrase")
+    counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")).where("toxic + ordinary >= 3")
     odds = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("ordinary") + 0.5) / (sizes[0] + 1))
-    words = words.withColumn("odds", odds).where("toxic + ordinary >= 3").persist()
-    first = lambda rows, by: [r["word"] for r in rows.orderBy(F.desc(by), "word").select("word").limit(OWN_WORDS if by != "all" else COMMON_WORDS).collect()][::-1]
-    common = first(words.withColumn("all", F.col("toxic") + F.col("ordinary")).where("abs(odds) < 2"), "all")
-    own = [first(words.where(rule), by) for rule, by in (("toxic >= 4 and odds > 2.3", "toxic"), ("ordinary >= 4 and odds < -2.3", "ordinary"))]
-    words.unpersist()
+    counts = counts.withColumn("odds", odds).withColumn("is_word", ~F.contains("phrase", F.lit(" "))).persist()
+
+    def most_frequent(rule: str, by: Column, limit: int) -> list[str]:
+        return [r["phrase"] for r in counts.where(rule).orderBy(by.desc(), "phrase").select("phrase").limit(limit).collect()][::-1]
+
+    def particular_to(label: str, rule: str) -> list[str]:
+        words = most_frequent(f"is_word and {label} >= 4 and {rule}", F.col(label), OWN_WORDS)
+        longer = most_frequent(f"not is_word and {label} >= {PHRASE_DOCUMENTS} and {rule}", F.col(label), OWN_WORDS)
+        return [p for p in longer if not set(words) & set(p.split())] + words
+
+    common = most_frequent("is_word and abs(odds) < 2", F.col("toxic") + F.col("ordinary"), COMMON_WORDS)
+    own = particular_to("toxic", "odds > 2.3"), particular_to("ordinary", "odds < -2.3")
+    counts.unpersist()
     text = lambda chosen: (" " + " ".join(chosen) + " ").encode()
     marked, plain = map(text, own)
     plain = plain[-len(marked) :].rjust(len(marked), b"\x00")
