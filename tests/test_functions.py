@@ -12,7 +12,7 @@ from wardlens.operators import distributions as dist
 from wardlens.operators import profiling
 from wardlens.operators.cohorts import filter_cohort, select_cohorts
 from wardlens.operators.dedup import dedup_rows, dedup_visits
-from wardlens.operators.quantiles import exact_quantiles
+from wardlens.operators.quantiles import column_quantiles, exact_quantiles
 from wardlens.schema import RAW_SCHEMA
 
 
@@ -167,3 +167,20 @@ def test_select_cohorts(spark):
     want = [(1, None, "x"), (1, "a", "x"), (3, None, "x"), (3, "a", "x"), (3, "b", None), (3, "b", "y"),
             (4, "b", None), (4, "b", "y"), (5, "b", None), (5, "b", "y")]
     assert got == sorted(want, key=key)
+
+
+def test_column_quantiles_equal_numpy(spark):
+    rng = np.random.default_rng(3)
+    wide = np.round(rng.lognormal(8, 2, 5000), 2)
+    rows = [(int(i % 3), float(v), float(v) if i == 7 else 4.0 if i % 2 else None) for i, v in enumerate(wide)]
+    df = spark.createDataFrame(rows + [(9, 1.0, 2.0), (9, 3.0, None), (8, None, float("nan"))], "k int, a double, b double")
+    for keys in ([], ["k"]):
+        found = {(*(r[k] for k in keys), r["column_name"]): (r["q1"], r["median"], r["q3"]) for r in column_quantiles(df, ["a", "b"], keys=keys).collect()}
+        values = {}
+        for r in df.collect():
+            for c in "ab":
+                if r[c] is not None and not np.isnan(r[c]):
+                    values.setdefault((*(r[k] for k in keys), c), []).append(r[c])
+        assert found.keys() == values.keys()
+        for group, v in values.items():
+            assert np.allclose(found[group], np.quantile(v, [0.25, 0.5, 0.75]), rtol=1e-12)

@@ -1,9 +1,9 @@
 """Distribution statistics behind histograms, density curves and box plots.
 
 Each takes optional group keys, so the same statistic can be computed per
-dashboard selection. Per-group parameters (ranges, bandwidths, fences) are a
-small table joined back onto the rows; adaptive execution broadcasts it once
-its measured size is small, and splits skewed partitions otherwise.
+dashboard selection. What each group needs (ranges, bandwidths, fences) is
+stored as a table first. Spark then knows its size: a small one is broadcast,
+so that no row is shuffled to meet it, and a large one is joined by key.
 """
 
 import math
@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.quantiles import QUARTILES, ranked_values, valid, value_counts
+from wardlens.operators.quantiles import QUARTILES, measures_long, ranked_values, valid, value_counts
+from wardlens.plans.workspace import stored
 from wardlens.schema import HISTOGRAM_MEASURES
 
 # Grid points further than this many bandwidths from a value get a kernel
@@ -20,12 +21,6 @@ from wardlens.schema import HISTOGRAM_MEASURES
 REACH = 41.0
 
 
-def measures_long(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """(keys, column_name, x) for every non-null, non-NaN value of each column."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])
-    return df.select(*keys, F.explode(cells).alias("_m")).select(*keys, "_m.*").where(valid("x"))
-
-
 def histogram(
     df: DataFrame, cols: Sequence[str] = HISTOGRAM_MEASURES, bins: int = 30, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -42,7 +37,8 @@ def histogram(
         *g,
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
+    )
+    rng = stored(rng).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     x, lo, w = F.col("x"), F.col("_lo"), F.col("_w")
     last = bins - 1
     i0 = F.least(F.floor((x - lo) / w).cast("int"), F.lit(last))
@@ -95,6 +91,7 @@ def density_curve(
         .where((F.col("_n") >= 2) & (F.col("_s") > 0))
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     )
+    params = stored(params)
     distinct_values = long.groupBy(*g, "x").agg(F.count(F.lit(1)).alias("_c"))
     step = (F.col("_mx") - F.col("_mn")) / (points - 1)
     grid_x = F.col("_mn") + F.col("i") * (F.col("_mx") - F.col("_mn")) / (points - 1)
@@ -166,10 +163,12 @@ def box_stats(df: DataFrame, keys: Sequence[str], col: str, whis: float = 1.5) -
 def box_outliers(df: DataFrame, keys: Sequence[str], col: str, whis: float = 1.5) -> DataFrame:
     """The rows of df whose col lies outside its group's box-plot fences."""
     keys = list(keys)
-    fences = box_stats(df, keys, col, whis).select(
-        *keys,
-        (F.col("q1") - whis * (F.col("q3") - F.col("q1"))).alias("_lo_fence"),
-        (F.col("q3") + whis * (F.col("q3") - F.col("q1"))).alias("_hi_fence"),
+    fences = stored(
+        box_stats(df, keys, col, whis).select(
+            *keys,
+            (F.col("q1") - whis * (F.col("q3") - F.col("q1"))).alias("_lo_fence"),
+            (F.col("q3") + whis * (F.col("q3") - F.col("q1"))).alias("_hi_fence"),
+        )
     )
     v = F.col(col)
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlens.functions import round_half_up
-from wardlens.operators.quantiles import QUARTILES, exact_quantiles, valid
+from wardlens.operators.quantiles import QUARTILES, column_quantiles, valid
 from wardlens.schema import MEASURES, NUMERIC_COLUMNS
 
 
@@ -78,13 +78,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, keys:
         ]
     )
     per_column = stats.select(*keys, F.explode(F.array(*[f"_{c}" for c in cols])).alias("s")).select(*keys, "s.*")
-    long = df.select(
-        *keys,
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
-        ).alias("m")
-    ).select(*keys, "m.*")
     probs = {"q25": QUARTILES["q1"], "q50": QUARTILES["median"], "q75": QUARTILES["q3"]}
-    quart = exact_quantiles(long, "v", probs, [*keys, "column_name"]).drop("n")
+    quart = column_quantiles(df, cols, probs, keys)
     out = per_column.join(quart, [*keys, "column_name"], "left")
     return out.select(*keys, "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")

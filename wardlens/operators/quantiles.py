@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Parts that a column's value range is cut into before ranks are looked up.
+SLICES = 64
+
 
 def valid(c) -> Column:
     """Neither null nor NaN."""
@@ -22,6 +25,12 @@ def valid(c) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
+def measures_long(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, column_name, x) for every non-null, non-NaN value of each column."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])
+    return df.select(*keys, F.explode(cells).alias("_m")).select(*keys, "_m.*").where(valid("x"))
+
+
 def value_counts(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, value, _c): how often each non-null, non-NaN value occurs."""
     v = F.col(col).cast("double").alias("value")
@@ -65,6 +74,47 @@ def exact_quantiles(
     )
 
 
+def column_quantiles(
+    df: DataFrame, cols: Sequence[str], probs: Mapping[str, float] = QUARTILES, keys: Sequence[str] = ()
+) -> DataFrame:
+    """(keys, column_name, <name> per prob): exact quantiles of several columns, whatever their number of distinct values.
+
+    Rough quantiles cut each column's values into slices. The sizes of the
+    slices tell which of them hold a wanted rank, and only those are sorted,
+    each by itself. Groups without values are absent.
+    """
+    g = [*keys, "column_name"]
+    points = [i / SLICES for i in range(1, SLICES)]
+    rough = [F.percentile_approx(F.when(valid(c), F.col(c).cast("double")), points, 1000) for c in cols]
+    cuts = df.agg(F.create_map(*[e for c, q in zip(cols, rough) for e in (F.lit(c), q)])).scalar()
+    counts = measures_long(df, cols, keys).groupBy(*g, "x").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_cuts", cuts[F.col("column_name")])
+    counts = counts.withColumn("_slice", F.size(F.filter("_cuts", lambda cut: cut < F.col("x")))).drop("_cuts")
+
+    def places(p: float) -> tuple[Column, Column, Column]:
+        h = (F.col("_total") - 1) * F.lit(p)
+        return h, F.floor(h), F.ceil(h)
+
+    def holds(lo: Column, rank: Column, hi: Column) -> Column:
+        return (lo <= rank) & (rank < hi)
+
+    before = Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = counts.groupBy(*g, "_slice").agg(F.sum("_c").alias("_n"))
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    sizes = sizes.withColumn("_total", F.sum("_n").over(Window.partitionBy(*g)))
+    wanted = F.array(*[rank for p in probs.values() for rank in places(p)[1:]])
+    sizes = sizes.where(F.exists(wanted, lambda r: holds(F.col("_before"), r, F.col("_before") + F.col("_n")))).drop("_n")
+
+    running = Window.partitionBy(*g, "_slice").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.join(sizes, [*g, "_slice"]).withColumn("_hi", F.col("_before") + F.sum("_c").over(running))
+    lo, hi = F.col("_hi") - F.col("_c"), F.col("_hi")
+    found = ranked.groupBy(*g, "_total").agg(
+        *[F.max(F.when(holds(lo, r, hi), F.col("x"))).alias(f"_{name}_{i}") for name, p in probs.items() for i, r in enumerate(places(p)[1:])]
+    )
+    between = lambda name, h, low: F.col(f"_{name}_0") + (F.col(f"_{name}_1") - F.col(f"_{name}_0")) * (h - low)
+    return found.select(*g, *[between(name, *places(p)[:2]).alias(name) for name, p in probs.items()])
+
+
 def approx_quantiles(
     df: DataFrame,
     col: str,
