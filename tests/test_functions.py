@@ -184,3 +184,15 @@ def test_column_quantiles_equal_numpy(spark):
         assert found.keys() == values.keys()
         for group, v in values.items():
             assert np.allclose(found[group], np.quantile(v, [0.25, 0.5, 0.75]), rtol=1e-12)
+
+
+def test_histograms_per_selection_equal_numpy(spark):
+    rng = np.random.default_rng(4)
+    values = {"s1": np.round(rng.normal(50, 9, 300)), "s2": np.round(rng.normal(5, 2, 40), 1), "s3": np.array([7.0, 7.0])}
+    rows = [(s, float(v)) for s, vs in values.items() for v in vs] + [("s1", None), ("s4", None)]
+    found = {}
+    for r in dist.histogram(spark.createDataFrame(rows, "s string, x double"), ["x"], bins=10, keys=["s"]).orderBy("s", "bin").collect():
+        found.setdefault(r["s"], []).append(r["n"])
+    assert found.keys() == values.keys()
+    for s, vs in values.items():
+        assert found[s] == np.histogram(vs, bins=10)[0].tolist()
