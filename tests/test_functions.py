@@ -11,9 +11,9 @@ from wardlens.functions import clamp_min, indicator, normalize_name, parse_mdy_d
 from wardlens.operators import distributions as dist
 from wardlens.operators import profiling
 from wardlens.operators.cohorts import filter_cohort, select_cohorts
-from wardlens.operators.dedup import dedup_rows, dedup_visits
+from wardlens.operators.dedup import dedup_rows, dedup_visits, may_repeat
 from wardlens.operators.quantiles import column_quantiles, exact_quantiles
-from wardlens.schema import RAW_SCHEMA
+from wardlens.schema import RAW_SCHEMA, VISIT_KEY
 
 
 def test_parse_dates(spark):
@@ -79,6 +79,13 @@ def test_dedup(spark):
     assert sorted(map(str, v)) == sorted(map(str, shuffled))
 
 
+def test_only_repeated_visits_are_compared(spark):
+    df = _raw(spark, [_row(name=f"n{i}") for i in range(200)] + [_row(name="n7", age=3), _row(name=None), _row(name=None)])
+    rows, repeats = may_repeat(df, VISIT_KEY)
+    assert sorted(map(str, (r["name"] for r in rows.where(repeats).collect()))) == ["None", "None", "n7", "n7"]
+    assert dedup_visits(df).count() == 201
+
+
 def test_quartiles_and_medians(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     q = exact_quantiles(df, "x").first()

@@ -93,3 +93,7 @@ def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
         visits.merge_messages(feed.read_feed_stream(spark, source), str(tmp_path / "out"))
     parts = [p for p in os.listdir(tmp_path / "out/visits/update=1") if p.startswith("bucket=")]
     assert len(parts) == 1 and visits.visit_messages(spark, str(tmp_path / "out")).where(F.col("latest")).count() == 2
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
