@@ -13,7 +13,8 @@ from wardlens.operators import profiling
 from wardlens.operators.cohorts import filter_cohort, select_cohorts
 from wardlens.operators.dedup import dedup_rows, dedup_visits, may_repeat
 from wardlens.operators.quantiles import column_quantiles, exact_quantiles
-from wardlens.schema import RAW_SCHEMA, VISIT_KEY
+from wardlens.plans.cleaning import clean
+from wardlens.schema import OUTCOME_FACETS, RAW_SCHEMA, VISIT_KEY
 
 
 def test_parse_dates(spark):
@@ -203,3 +204,13 @@ def test_histograms_per_selection_equal_numpy(spark):
     assert found.keys() == values.keys()
     for s, vs in values.items():
         assert found[s] == np.histogram(vs, bins=10)[0].tolist()
+
+
+def test_box_statistics_of_selections_count_each_visit_once(spark):
+    df = _raw(spark, [_row(name=f"n{i}", dis=f"01/{6 + i:02}/2022") for i in range(5)] + [_row(name="n0", dis="01/06/2022", age=9)] * 3)
+    visits = clean(df, "visits")
+    selections = spark.createDataFrame([(1, ["Asthma"], None, None), (2, None, ["No"], None)], "selection_id long, medical_condition array<string>, readmission array<string>, survived array<string>")
+    rows = dist.box_stats(select_cohorts(visits, selections, OUTCOME_FACETS), ["selection_id", "medical_condition"], "length_of_stay").collect()
+    assert [tuple(r) for r in rows] == [(1, "Asthma", 5, 2.0, 3.0, 4.0, 1.0, 5.0, 0)]
+    aggregated = visits._jdf.queryExecution().optimizedPlan().toString().split("Union")[1]
+    assert "min(struct(" in aggregated and "NOT coalesce((getbit(" in aggregated
