@@ -97,3 +97,10 @@ def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_messages_are_shuffled_once_to_find_their_place(spark):
+    messages = [_message(1, 1, "v", "admitted"), _message(1, 1, "v", "admitted"), _message(2, 2, "v", "discharged")]
+    placed = visits._placed(spark.createDataFrame(messages, FEED_SCHEMA).withColumn("bucket", F.length("visit_ref")))
+    assert sorted((r["message_id"], r["latest"]) for r in placed.collect()) == [(1, False), (2, True)]
+    assert _plan(placed).split("Initial Plan")[-1].count("Exchange") == 1

@@ -14,10 +14,12 @@ from pyspark.sql import types as T
 from wardlens.functions import parse_mdy_date
 from wardlens.functions.dates import utc_date
 from wardlens.schema import FEED_COLUMNS, FEED_SCHEMA, RAW_COLUMNS, VISIT_ID
-from wardlens.sources.parts import read_parts, write_parts
+from wardlens.sources.parts import read_parts
 
 #: Buckets of the visit table. Choose so many that a batch touches few of them, and never change the number of a stored table.
 BUCKETS = 64
+#: Parts of a bucket that are merged and written apart from each other.
+SLICES = 16
 _PLACE = [T.StructField("version", T.IntegerType()), T.StructField("opens", T.BooleanType()), T.StructField("valid_to", T.TimestampType()), T.StructField("latest", T.BooleanType())]
 _SCHEMA = T.StructType([*FEED_SCHEMA.fields, *_PLACE])
 _BUCKET = T.StructField("bucket", T.IntegerType())
@@ -28,15 +30,19 @@ def _placed(messages: DataFrame) -> DataFrame:
 
     A message opens a version if it differs from the one before it, and
     closes the version before. `latest` marks a visit's last message.
+    Rows meet once, by bucket and slice, and all steps work on them there.
     """
-    keys = ["bucket", *VISIT_ID]
+    keys = ["bucket", "_slice", *VISIT_ID]
+    rows = messages.withColumn("_slice", F.pmod(F.hash(*VISIT_ID), F.lit(SLICES))).repartition("bucket", "_slice")
+    copies = Window.partitionBy(*keys, "message_id").orderBy("arrival_ts")
+    rows = rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
     in_order = Window.partitionBy(*keys).orderBy("arrival_ts", "message_id")
     content = ["event_type", *RAW_COLUMNS]
     last = F.lag(F.struct(F.lit(True).alias("there"), *content)).over(in_order)
     same = F.col("_last.there").isNotNull()
     for c in content:
         same &= F.col(c).eqNullSafe(F.col(f"_last.{c}"))
-    rows = messages.withColumn("_last", last).withColumn("opens", ~same).drop("_last")
+    rows = rows.withColumn("_last", last).withColumn("opens", ~same).drop("_last")
     later = in_order.rowsBetween(1, Window.unboundedFollowing)
     return rows.withColumns({
         "version": F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
@@ -50,13 +56,12 @@ def merge_messages(stream: DataFrame, root: str, buckets: int = BUCKETS) -> None
 
     def merge(batch: DataFrame, update: int) -> None:
         spark = batch.sparkSession
-        new = batch.select(*FEED_COLUMNS, F.pmod(F.xxhash64(*VISIT_ID), F.lit(buckets)).cast("int").alias("bucket")).persist()
+        new = batch.select(*FEED_COLUMNS, F.pmod(F.xxhash64(*VISIT_ID), F.lit(buckets)).cast("int").alias("bucket"))
         touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
         if touched:
             stored = read_parts(spark, f"{root}/visits", _SCHEMA, _BUCKET, before=update).where(F.col("bucket").isin(touched))
-            messages = stored.select(new.columns).union(new).dropDuplicates(["bucket", "message_id"])
-            write_parts(_placed(messages).select(*_SCHEMA.fieldNames(), "bucket"), f"{root}/visits", "bucket", update)
-        new.unpersist()
+            placed = _placed(stored.select(new.columns).union(new)).select(*_SCHEMA.fieldNames(), "bucket")
+            placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/visits/update={update}")
 
     query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoints/visit_history")
     query.trigger(availableNow=True).start().awaitTermination()
