@@ -104,3 +104,16 @@ def test_messages_are_shuffled_once_to_find_their_place(spark):
     placed = visits._placed(spark.createDataFrame(messages, FEED_SCHEMA).withColumn("bucket", F.length("visit_ref")))
     assert sorted((r["message_id"], r["latest"]) for r in placed.collect()) == [(1, False), (2, True)]
     assert _plan(placed).split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def test_current_parts_are_found_without_a_shuffle_of_rows(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame([_message(1, 1, "v", "admitted")], FEED_SCHEMA).write.parquet(source)
+    visits.merge_messages(feed.read_feed_stream(spark, source), root)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(visits.visit_messages(spark, root))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
