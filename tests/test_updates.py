@@ -117,3 +117,12 @@ def test_current_parts_are_found_without_a_shuffle_of_rows(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_census_covers_quiet_days_without_a_join(spark):
+    stays = [("North", "01/01/2022", "01/04/2022"), ("North", "01/02/2022", None), ("North", "01/08/2022", "01/07/2022"), ("South", "01/05/2022", None), (None, "01/01/2022", "01/02/2022")]
+    census = feed.daily_census(spark.createDataFrame(stays, "hospital string, date_of_admission string, discharge_date string"))
+    found = {(r["hospital"], r["day"].day): r["in_house"] for r in census.collect()}
+    north = dict(enumerate([1, 2, 2, 1, 1, 1, 1, 1], 1))
+    assert found == {("North", d): n for d, n in north.items()} | {("South", 5): 1, (None, 1): 0, (None, 2): 0}
+    assert "Join" not in _plan(census)

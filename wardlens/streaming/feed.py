@@ -201,8 +201,8 @@ def daily_census(visits: DataFrame) -> DataFrame:
 
     A visit counts from its admission day until the day before its discharge;
     a discharge before admission counts as none. Built from +1/-1 events per
-    day and a running sum over each hospital's days, so the work is per
-    hospital-day, not per visit-day.
+    day and a running sum over the days on which something happens. Each sum
+    is then repeated until the next such day, so quiet days are never shuffled.
     """
     v = visits.select(
         "hospital", parse_mdy_date("date_of_admission").alias("a"), parse_mdy_date("discharge_date").alias("d")
@@ -212,8 +212,9 @@ def daily_census(visits: DataFrame) -> DataFrame:
         v.where(F.col("d").isNotNull()).select("hospital", d_eff.alias("day"), F.lit(-1).alias("delta"))
     )
     per_day = events.groupBy("hospital", "day").agg(F.sum("delta").alias("delta"))
-    span = per_day.groupBy("hospital").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.select("hospital", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
-    filled = days.join(per_day, ["hospital", "day"], "left").fillna(0, ["delta"])
-    w = Window.partitionBy("hospital").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select("hospital", "day", F.sum("delta").over(w).cast("bigint").alias("in_house"))
+    w = Window.partitionBy("hospital").orderBy("day")
+    # Visits without a hospital have days, but are in no house.
+    in_house = F.when(F.col("hospital").isNotNull(), F.sum("delta").over(w)).otherwise(0).cast("bigint")
+    until = F.coalesce(F.date_sub(F.lead("day").over(w), 1), "day")
+    steps = per_day.select("hospital", "day", until.alias("until"), in_house.alias("in_house"))
+    return steps.select("hospital", F.explode(F.sequence("day", "until", F.expr("INTERVAL 1 DAY"))).alias("day"), "in_house")
