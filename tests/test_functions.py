@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions import clamp_min, indicator, normalize_name, parse_mdy_date, round_half_up, title_header
 from wardlens.operators import distributions as dist
 from wardlens.operators import profiling
-from wardlens.operators.cohorts import filter_cohort, select_cohorts
+from wardlens.operators.cohorts import filter_cohort, preview_order, preview_per_group, select_cohorts
 from wardlens.operators.dedup import dedup_rows, dedup_visits, may_repeat
 from wardlens.operators.quantiles import column_quantiles, exact_quantiles
 from wardlens.plans.cleaning import clean
@@ -194,6 +194,16 @@ def test_column_quantiles_equal_numpy(spark):
             assert np.allclose(found[group], np.quantile(v, [0.25, 0.5, 0.75]), rtol=1e-12)
 
 
+def test_previews_per_selection_hold_the_newest_rows(spark):
+    days = [None, None, *(dt.date(2022, 1, 1 + i % 9) for i in range(60))]
+    rows = [(i % 2, d, i * 37 % 61) for i, d in enumerate(days)] + [(2, None, 1), (2, dt.date(2022, 1, 1), 2), (None, None, 3)]
+    df = spark.createDataFrame(rows, "k int, date_of_admission date, x int")
+    found = [tuple(r) for r in preview_per_group(df, ["k"], 7).collect()]
+    for k in (0, 1, 2, None):
+        group = df.where(F.col("k").eqNullSafe(F.lit(k))).orderBy(*preview_order(df.drop("k"))).limit(7)
+        assert sorted(map(str, (r for r in found if r[0] == k))) == sorted(str(tuple(r)) for r in group.collect())
+
+
 def test_histograms_per_selection_equal_numpy(spark):
     rng = np.random.default_rng(4)
     values = {"s1": np.round(rng.normal(50, 9, 300)), "s2": np.round(rng.normal(5, 2, 40), 1), "s3": np.array([7.0, 7.0])}

@@ -111,3 +111,16 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order, n: int, salt_buck
     cand = first.where(F.col("_r") <= n).drop("_r", "_salt")
     final = cand.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return final.where(F.col("_r") <= n).drop("_r")
+
+
+def preview_per_group(df: DataFrame, keys: Sequence[str], n: int = 20, time: str = "date_of_admission") -> DataFrame:
+    """The first n rows of each group in preview order.
+
+    Counts per day tell which days hold them, and only the rows of those days are sorted.
+    """
+    by = [*keys, time]
+    newer = Window.partitionBy(*keys).orderBy(F.col(time).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    days = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).withColumn("_newer", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
+    days = stored(days.where(F.col("_newer") < n).select(*[F.col(c).alias(f"_d_{c}") for c in by]))
+    rows = df.join(days, [F.col(c).eqNullSafe(F.col(f"_d_{c}")) for c in by], "left_semi")
+    return top_n_per_group(rows, keys, preview_order(df.drop(*keys), time), n)

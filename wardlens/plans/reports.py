@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators import distributions as dist
 from wardlens.operators import grouped, profiling
-from wardlens.operators.cohorts import facet_values, preview_order, top_n_per_group
+from wardlens.operators.cohorts import facet_values, preview_per_group
 from wardlens.schema import FACETS, HISTOGRAM_MEASURES
 
 CONDITION = "medical_condition"
@@ -105,7 +105,7 @@ def hospital_cohort_sections(kept: DataFrame, key: str = "selection_id") -> dict
     return {
         "by_condition": by_condition(kept, HOSPITAL_COHORT_MEASURES, keys, drop_null=True),
         "facet_values": facet_values(kept, FACETS, keys),
-        "preview": top_n_per_group(kept, keys, preview_order(kept.drop(key)), 20),
+        "preview": preview_per_group(kept, keys, 20),
         "billing_by_insurer_exact": grouped.group_mean(
             kept, [key, "insurance_provider"], "billing_amount", drop_null_keys=True, skip_nan=True
         ),
@@ -126,7 +126,7 @@ def outcome_cohort_sections(kept: DataFrame, key: str = "selection_id") -> dict:
         "facet_values": facet_values(kept, FACETS, keys),
         "missing_values": missing,
         "describe_numeric": profiling.describe_numeric(kept, keys=keys),
-        "preview": top_n_per_group(kept, keys, preview_order(kept.drop(key)), 20),
+        "preview": preview_per_group(kept, keys, 20),
         "stay_by_gender": stay_by_gender(kept, keys),
         **distribution_sections(kept, keys),
         "stay_trend_steps": stay_trend_steps(kept, keys),
