@@ -12,7 +12,7 @@ from wardlens.operators import distributions as dist
 from wardlens.operators import profiling
 from wardlens.operators.cohorts import filter_cohort, preview_order, preview_per_group, select_cohorts
 from wardlens.operators.dedup import dedup_rows, dedup_visits, may_repeat
-from wardlens.operators.quantiles import column_quantiles, exact_quantiles
+from wardlens.operators.quantiles import column_quantiles, exact_quantiles, slice_of
 from wardlens.plans.cleaning import clean
 from wardlens.schema import OUTCOME_FACETS, RAW_SCHEMA, VISIT_KEY
 
@@ -194,6 +194,13 @@ def test_column_quantiles_equal_numpy(spark):
             assert np.allclose(found[group], np.quantile(v, [0.25, 0.5, 0.75]), rtol=1e-12)
 
 
+def test_slices_equal_numpy(spark):
+    cuts = [1.0, 2.0, 2.0, 5.0, 9.0]
+    values = [0.5, 1.0, 1.5, 2.0, 2.1, 5.0, 7.0, 9.0, 10.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert [r[0] for r in df.select(slice_of(F.col("x"), cuts)).collect()] == np.searchsorted(cuts, values).tolist()
+
+
 def test_previews_per_selection_hold_the_newest_rows(spark):
     days = [None, None, *(dt.date(2022, 1, 1 + i % 9) for i in range(60))]
     rows = [(i % 2, d, i * 37 % 61) for i, d in enumerate(days)] + [(2, None, 1), (2, dt.date(2022, 1, 1), 2), (None, None, 3)]

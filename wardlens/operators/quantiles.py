@@ -13,10 +13,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.plans.workspace import stored
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Parts that a column's value range is cut into before ranks are looked up.
-SLICES = 64
+# Where a column's value range is cut before ranks are looked up: so far on either side of each wanted quantile.
+CUT_AT = (-0.1, -0.01, 0.01, 0.1)
 
 
 def valid(c) -> Column:
@@ -74,22 +76,29 @@ def exact_quantiles(
     )
 
 
+def slice_of(x: Column, cuts: Sequence[float], first: int = 0) -> Column:
+    """first plus the number of the ascending cuts that are below x, found by halving."""
+    if not cuts:
+        return F.lit(first)
+    mid = len(cuts) // 2
+    return F.when(x <= cuts[mid], slice_of(x, cuts[:mid], first)).otherwise(slice_of(x, cuts[mid + 1 :], first + mid + 1))
+
+
 def column_quantiles(
     df: DataFrame, cols: Sequence[str], probs: Mapping[str, float] = QUARTILES, keys: Sequence[str] = ()
 ) -> DataFrame:
     """(keys, column_name, <name> per prob): exact quantiles of several columns, whatever their number of distinct values.
 
     Rough quantiles cut each column's values into slices. The sizes of the
-    slices tell which of them hold a wanted rank, and only those are sorted,
-    each by itself. Groups without values are absent.
+    slices tell which of them hold a wanted rank, and only the rows of those
+    are shuffled and sorted, each slice by itself. Groups without values are absent.
     """
     g = [*keys, "column_name"]
-    points = [i / SLICES for i in range(1, SLICES)]
-    rough = [F.percentile_approx(F.when(valid(c), F.col(c).cast("double")), points, 1000) for c in cols]
-    cuts = df.agg(F.create_map(*[e for c, q in zip(cols, rough) for e in (F.lit(c), q)])).scalar()
-    counts = measures_long(df, cols, keys).groupBy(*g, "x").agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.withColumn("_cuts", cuts[F.col("column_name")])
-    counts = counts.withColumn("_slice", F.size(F.filter("_cuts", lambda cut: cut < F.col("x")))).drop("_cuts")
+    points = sorted({min(max(p + d, 0.0), 1.0) for p in probs.values() for d in CUT_AT})
+    rough = df.agg(*[F.percentile_approx(F.when(valid(c), F.col(c).cast("double")), points, 1000).alias(c) for c in cols]).first()
+    value = {c: F.col(c).cast("double") for c in cols}
+    cells = [F.struct(F.lit(c).alias("column_name"), x.alias("x"), slice_of(x, rough[c] or []).alias("_slice")) for c, x in value.items()]
+    long = df.select(*keys, F.explode(F.array(*cells)).alias("_m")).select(*keys, "_m.*").where(valid("x"))
 
     def places(p: float) -> tuple[Column, Column, Column]:
         h = (F.col("_total") - 1) * F.lit(p)
@@ -99,14 +108,15 @@ def column_quantiles(
         return (lo <= rank) & (rank < hi)
 
     before = Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = counts.groupBy(*g, "_slice").agg(F.sum("_c").alias("_n"))
+    sizes = long.groupBy(*g, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     sizes = sizes.withColumn("_total", F.sum("_n").over(Window.partitionBy(*g)))
     wanted = F.array(*[rank for p in probs.values() for rank in places(p)[1:]])
-    sizes = sizes.where(F.exists(wanted, lambda r: holds(F.col("_before"), r, F.col("_before") + F.col("_n")))).drop("_n")
+    sizes = stored(sizes.where(F.exists(wanted, lambda r: holds(F.col("_before"), r, F.col("_before") + F.col("_n")))).drop("_n"))
+    counts = long.join(sizes, [*g, "_slice"]).groupBy(*g, "_slice", "_before", "_total", "x").agg(F.count(F.lit(1)).alias("_c"))
 
     running = Window.partitionBy(*g, "_slice").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.join(sizes, [*g, "_slice"]).withColumn("_hi", F.col("_before") + F.sum("_c").over(running))
+    ranked = counts.withColumn("_hi", F.col("_before") + F.sum("_c").over(running))
     lo, hi = F.col("_hi") - F.col("_c"), F.col("_hi")
     found = ranked.groupBy(*g, "_total").agg(
         *[F.max(F.when(holds(lo, r, hi), F.col("x"))).alias(f"_{name}_{i}") for name, p in probs.items() for i, r in enumerate(places(p)[1:])]
