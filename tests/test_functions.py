@@ -231,3 +231,11 @@ def test_box_statistics_of_selections_count_each_visit_once(spark):
     assert [tuple(r) for r in rows] == [(1, "Asthma", 5, 2.0, 3.0, 4.0, 1.0, 5.0, 0)]
     aggregated = visits._jdf.queryExecution().optimizedPlan().toString().split("Union")[1]
     assert "min(struct(" in aggregated and "NOT coalesce((getbit(" in aggregated
+
+
+def test_box_statistics_of_counted_values_equal_those_of_all_rows(spark):
+    rows = [("a", v, n) for v, n in [(1, 3), (2, 5), (4, 2), (90, 1), (None, 4)]] + [(None, 1, 2), ("b", 7, 1)]
+    df = spark.createDataFrame(rows, "k string, v int, n long")
+    each = df.select("k", "v", F.explode(F.sequence(F.lit(1), "n")))
+    found = dist.box_stats(df, ["k"], "v", times="n").orderBy("k").collect()
+    assert found == dist.box_stats(each, ["k"], "v").orderBy("k").collect() and len(found) == 2

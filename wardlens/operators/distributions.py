@@ -126,25 +126,25 @@ def density_curve(
     )
 
 
-def _box_frame(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+def _box_frame(df: DataFrame, keys: Sequence[str], col: str, times: str | None = None) -> DataFrame:
     """Value counts with quartiles and fences on every row of each group."""
     keys = list(keys)
     src = df
     for k in keys:
         src = src.where(F.col(k).isNotNull())
-    ranked = ranked_values(value_counts(src, col, keys), keys, QUARTILES)
+    ranked = ranked_values(value_counts(src, col, keys, times), keys, QUARTILES)
     return ranked
 
 
-def box_stats(df: DataFrame, keys: Sequence[str], col: str, whis: float = 1.5) -> DataFrame:
+def box_stats(df: DataFrame, keys: Sequence[str], col: str, whis: float = 1.5, times: str | None = None) -> DataFrame:
     """(keys, n, q1, median, q3, whisker_lo, whisker_hi, n_outliers).
 
     Quartiles interpolate linearly; whiskers end at the most extreme values
     within whis * IQR of the box and never inside it. Rows with a null key or
-    value are left out.
+    value are left out. If a column `times` is named, each row counts as often as it says.
     """
     keys = list(keys)
-    r = _box_frame(df, keys, col)
+    r = _box_frame(df, keys, col, times)
     iqr = F.col("q3") - F.col("q1")
     lo_f = F.col("q1") - whis * iqr
     hi_f = F.col("q3") + whis * iqr

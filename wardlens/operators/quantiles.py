@@ -33,13 +33,16 @@ def measures_long(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ())
     return df.select(*keys, F.explode(cells).alias("_m")).select(*keys, "_m.*").where(valid("x"))
 
 
-def value_counts(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
-    """(keys, value, _c): how often each non-null, non-NaN value occurs."""
+def value_counts(df: DataFrame, col: str, keys: Sequence[str] = (), times: str | None = None) -> DataFrame:
+    """(keys, value, _c): how often each non-null, non-NaN value occurs.
+
+    If a column `times` is named, each row counts as often as it says.
+    """
     v = F.col(col).cast("double").alias("value")
     return (
         df.where(valid(col))
         .groupBy(*keys, v)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg((F.sum(times) if times else F.count(F.lit(1))).alias("_c"))
     )
 
 
