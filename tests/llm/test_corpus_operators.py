@@ -35,6 +35,19 @@ def test_groups_of_odd_rows(odd, empty):
     assert similarity.near_duplicates(empty).count() == 0
 
 
+def test_bitmaps_rule_out_edited_texts_but_no_similar_ones(spark):
+    """Made-up texts of 400 words, of which the first ones are replaced."""
+    edits = [0, 1, 20, 50, 56, 57, 58, 120, 150, 200]
+    texts = [(i, " ".join(f"new{i}x{k}" if k < n else f"word{k}" for k in range(400))) for i, n in enumerate(edits)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    signed = similarity.signatures(docs, similarity.shingle_counts(docs), "doc_id", "text", 5, 75)
+    side = lambda name: signed.select(*(F.col(c).alias(n + name) for c, n in {"id": "id", "n_shingles": "n", "taken": "taken", "bits": "bits", "sketch": "sketch"}.items()))
+    left = {(r["id_a"], r["id_b"]) for r in side("_a").join(side("_b"), F.col("id_a") < F.col("id_b")).where(similarity.may_be_similar(75)).collect()}
+    sets = {i: corpus.shingles(t) for i, t in texts}
+    share = {(a, b): len(np.intersect1d(sets[a], sets[b])) / len(np.union1d(sets[a], sets[b])) for a, b in itertools.combinations(sets, 2)}
+    assert {p for p, s in share.items() if s >= 0.75} <= left <= {p for p, s in share.items() if s >= 0.65}
+
+
 def test_chains_become_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(101, 100), (100, 101)], "a long, b long")
     groups = {r["id"]: r["component"] for r in similarity.components(links).collect()}
