@@ -39,6 +39,13 @@ def test_pieces_equal_the_library(spark, docs, folder):
     assert docs.limit(0).select(ids).count() == 0
 
 
+def test_pieces_are_stored_before_they_are_decoded(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.piece_digests(spark, str(tmp_path))
+    assert found.count() == len(TEXTS)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_words_equal_the_library(spark, docs, folder):
     library = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
     ids, count = token_files.token_ids(F.col("text"), spark, token_files.default_tokenizer(), 2), token_files.token_count(F.col("text"), spark, token_files.default_tokenizer())
