@@ -48,6 +48,18 @@ def test_bitmaps_rule_out_edited_texts_but_no_similar_ones(spark):
     assert {p for p, s in share.items() if s >= 0.75} <= left <= {p for p, s in share.items() if s >= 0.65}
 
 
+def test_edited_copies_are_compared_with_their_original_whatever_its_id(spark):
+    """Made-up copies of one text, each with two words of its own; the original has the largest id."""
+    original = [f"word{k}" for k in range(100)]
+    copies = [[f"new{i}x{k}" if k in (9 * i, 9 * i + 5) else w for k, w in enumerate(original)] for i in range(10)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*copies, original])], "doc_id long, text string")
+    signed = similarity.signatures(docs, similarity.shingle_counts(docs), "doc_id", "text", 5, 75)
+    rows = signed.select(F.explode("prefix").alias("token"), "id")
+    shared = rows.join(rows.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"), "token")
+    held = {r["token"] for r in shared.where("id = 10").collect()}
+    assert held and {r["hub"] for r in similarity.hubs(shared).collect() if r["token"] in held} == {10}
+
+
 def test_chains_become_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(101, 100), (100, 101)], "a long, b long")
     groups = {r["id"]: r["component"] for r in similarity.components(links).collect()}
