@@ -63,6 +63,17 @@ def test_a_full_table_keeps_its_ids_right(monkeypatch):
     assert len(table.slots) <= 50
 
 
+@pytest.mark.parametrize("name, before", [("word_bpe_49k.json", ""), ("byte_bpe_50k.json", " ")])
+def test_letters_with_punctuation_skip_the_way_of_whole_texts(folder, name, before):
+    """Made-up words. Accented letters and stops are the model's own work; only the last four words need the whole way."""
+    library = Tokenizer.from_file(os.path.join(folder, name))
+    encode = chunk_table.word_encoder(library, before)
+    words = ["plain", "déjà,", "größe!!!", "señor.'", "don't", "x1", "(see", "中文"]
+    ids, sizes = encode(words)
+    expected = [library.encode(before + w, add_special_tokens=False).ids for w in words]
+    assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), [*map(len, expected)])
+
+
 def plain_alignments(texts, folder):
     """Groups and links of every text, and how many links each pair of ids has in all."""
     first = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
