@@ -60,6 +60,14 @@ def test_edited_copies_are_compared_with_their_original_whatever_its_id(spark):
     assert held and {r["hub"] for r in similarity.hubs(shared).collect() if r["token"] in held} == {10}
 
 
+def test_documents_meet_where_enough_shared_shingles_are_left(spark):
+    """Three documents of 100 shingles hold 10, 11 and 11 of a common passage in their prefixes; similar ones share 11."""
+    sizes = spark.createDataFrame([(i, 100, 1, 75) for i in (1, 2, 3)], "id long, n long, matches int, rest long")
+    held = [(1, 1, 3, 7, 10), (2, 2, 3, 7, 10), (3, 3, 3, 7, 10), (2, 2, 2, 5, 1), (3, 3, 2, 5, 1)]
+    met = similarity.meetings(spark.createDataFrame(held, "id long, component long, crowd long, holders long, held long"), sizes, 75)
+    assert [(r["id_a"], r["id_b"], r["crowd"]) for r in met.collect()] == [(2, 3, 2)]
+
+
 def test_chains_become_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(101, 100), (100, 101)], "a long, b long")
     groups = {r["id"]: r["component"] for r in similarity.components(links).collect()}
