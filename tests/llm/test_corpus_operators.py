@@ -9,10 +9,11 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wardlens.llm import corpus, decontamination, hilbert, language, packing, quality_model, quality_rules, secrets, similarity, token_files, toxicity
+from wardlens.llm import chunk_table, corpus, decontamination, hilbert, language, packing, quality_model, quality_rules, secrets, similarity, token_files, toxicity
 
 FORM = "doc_id long, text string, lang string, id string, token string, component long, bucket int"
 LONG = " ".join(f"word{i}" for i in range(30_000))
@@ -204,6 +205,14 @@ def test_token_files_of_odd_rows(spark, odd, empty, tmp_path):
         assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in itertools.pairwise(rows))
 
 
+def test_few_texts_are_unpacked_at_a_time(monkeypatch):
+    table, sizes = chunk_table.ChunkTable(str.split, lambda words: [[len(w)] for w in words]), []
+    blocks = table.blocks
+    monkeypatch.setattr(table, "blocks", lambda texts: sizes.append(len(texts)) or blocks(texts))
+    assert table.id_lists(pa.array(["a bb", None, "", "ccc"] * 2), 9, 3).to_pylist() == [[1, 2, 9], [9], [9], [3, 9]] * 2
+    assert sizes == [3, 3, 2]
+
+
 def test_secrets_in_much_unpacked_text():
     secret = "password=hunter2hunter2"  # made up for the test
     big = b"plain text " * 20_000_000 + secret.encode()
